@@ -1,0 +1 @@
+"""Streaming queries over files arriving in the landing folder."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tillroll.plans import landing, reports, warehouse
+from tillroll.plans import landing, reports, runs, warehouse
 
-MODULES = [landing, warehouse, reports]
+MODULES = [landing, warehouse, reports, runs]
 
 
 def _pairs():

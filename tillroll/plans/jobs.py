@@ -1 +1,152 @@
-"""Jobs that write the warehouse."""
+"""Jobs that write the warehouse: load, build, check, and the end-to-end refresh.
+
+* ``load_raw_files``  raw rows of the landing folder -> cleaned landing table
+* ``build_warehouse`` landing table -> staging view and the four marts
+* ``quality_suite``   the 19 data checks, stored as a report; raises on failure
+* ``full_refresh``    the three in sequence, rereading the whole folder
+* ``load_valid_files`` a load that quarantines files whose header is not the expected one
+
+Marts are written concurrently from a small thread pool: Spark runs jobs from
+several threads side by side, so short mart builds overlap instead of queueing.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillroll.operators import cleaning, marts, quality
+from tillroll.schema import LINEAGE
+from tillroll.sinks.warehouse import Warehouse
+from tillroll.sources import landing
+
+MART_TABLES = ["dim_customers", "dim_products", "dim_date", "fact_order_lines"]
+MART_BUILDERS = {
+    "dim_customers": marts.dim_customers,
+    "dim_products": marts.dim_products,
+    "dim_date": marts.dim_date,
+    "fact_order_lines": marts.fact_order_lines,
+}
+
+
+@dataclass
+class LoadResult:
+    landing: DataFrame
+    n_rows_raw: int
+    n_rows_loaded: int
+    n_duplicates_removed: int
+    n_source_files: int
+    n_written: int
+
+    def stats(self) -> dict:
+        return {
+            "n_rows_raw": self.n_rows_raw,
+            "n_rows_loaded": self.n_rows_loaded,
+            "n_duplicates_removed": self.n_duplicates_removed,
+            "n_source_files": self.n_source_files,
+        }
+
+
+def load_rows(warehouse: Warehouse, scanned: DataFrame, table: str = "landing") -> LoadResult:
+    """Clean and de-duplicate scanned rows and replace the landing table with them.
+
+    Rows read and rows kept are counted by an observation on the write itself;
+    the number of files with data is a small separate aggregate.
+    """
+    observation = Observation(f"load_{warehouse.database}_{table}")
+    groups = cleaning.dedup_with_counts(scanned).observe(
+        observation, F.sum("n_copies").alias("n_raw"), F.count(F.lit(1)).alias("n_groups")
+    )
+    rows = cleaning.type_lines(groups)
+    n_written = warehouse.write(rows, table, "replace")
+    metrics = observation.get
+    n_raw = int(metrics["n_raw"] or 0)
+    n_files = scanned.agg(F.count_distinct(LINEAGE)).first()[0]
+    return LoadResult(
+        landing=warehouse.read(table),
+        n_rows_raw=n_raw,
+        n_rows_loaded=int(metrics["n_groups"]),
+        n_duplicates_removed=n_raw - int(metrics["n_groups"]),
+        n_source_files=int(n_files),
+        n_written=n_written,
+    )
+
+
+def load_raw_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame, table: str = "landing") -> LoadResult:
+    """Load job: every data file's rows, cleaned and de-duplicated, replace the landing table.
+
+    Fails, writing nothing, when the listing holds no ``.csv`` file.  Files are
+    not rejected for their header here; their rows were aligned by name when scanned.
+    """
+    scanned = landing.scan_rows(raw_lines, listing)
+    result = load_rows(warehouse, scanned, table)
+    stats = warehouse.spark.createDataFrame([result.stats()]).select(
+        *[F.col(c).cast("long") for c in ["n_rows_raw", "n_rows_loaded", "n_duplicates_removed", "n_source_files"]]
+    )
+    warehouse.write(stats, "load_stats", "replace")
+    return result
+
+
+def load_valid_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame, table: str = "landing") -> LoadResult:
+    """Load only files whose header is exactly the expected one; list the others in ``quarantine``."""
+    landing.require_data_files(listing)
+    verdicts = landing.validate_headers(listing)
+    quarantine = verdicts.where(~F.col("is_valid")).join(listing.select("file_path", "header"), "file_path").select(
+        "file_path", "header"
+    )
+    warehouse.write(quarantine, "quarantine", "replace")
+    valid = verdicts.where(F.col("is_valid")).select(F.col("file_path").alias(LINEAGE))
+    scanned = landing.scan_rows(raw_lines).join(valid, LINEAGE, "left_semi")
+    return load_rows(warehouse, scanned, table)
+
+
+def build_warehouse(warehouse: Warehouse, landing_table: str = "landing", threads: int = 4) -> dict[str, int]:
+    """Publish the staging view over the landing table and rebuild the four marts (replacing them).
+
+    Returns the row count of every published object.
+    """
+    stg = warehouse.publish_staging_view("stg_lines", landing_table)
+
+    def build(name: str) -> tuple[str, int]:
+        return name, warehouse.write(MART_BUILDERS[name](stg), name, "replace")
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        counts = dict(pool.map(build, MART_TABLES))
+    # The view adds no filter to the landing table, so counting it reads only row counts.
+    counts = {"stg_lines": warehouse.read("stg_lines").count(), **counts}
+    return counts
+
+
+def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.read(name) for name in ["stg_lines", *MART_TABLES]}
+
+
+def quality_suite(warehouse: Warehouse, raise_on_failure: bool = True) -> DataFrame:
+    """Run the 19 checks on the published tables, store the report, then fail if any check failed."""
+    report = quality.quality_report(warehouse_tables(warehouse))
+    warehouse.write(report, "quality_report", "replace")
+    stored = warehouse.read("quality_report")
+    if raise_on_failure:
+        quality.enforce([r.asDict() for r in stored.collect()])  # 19 rows
+    return stored
+
+
+def full_refresh(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame) -> dict[str, int]:
+    """Reread every landed file, replace the landing table, rebuild staging and marts, run the checks.
+
+    Raises ``QualityCheckFailed`` (after storing the report) when a check fails.
+    """
+    loaded = load_raw_files(warehouse, raw_lines, listing, "landing")
+    counts = build_warehouse(warehouse, "landing")
+    quality_suite(warehouse)
+    return {"landing": loaded.n_written, **counts}
+
+
+def counts_frame(warehouse: Warehouse, counts: dict[str, int]) -> DataFrame:
+    """The row counts of a run as a (table_name, n_rows) DataFrame."""
+    return warehouse.spark.createDataFrame(
+        [(k, int(v)) for k, v in counts.items()], "table_name string, n_rows bigint"
+    )

@@ -59,3 +59,9 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job created itself."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (milliseconds since the epoch)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, int(millis), -1)

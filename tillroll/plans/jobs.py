@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, marts, quality
 from tillroll.schema import LINEAGE
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources import landing
+from tillroll.sources import fetch, landing
 
 MART_TABLES = ["dim_customers", "dim_products", "dim_date", "fact_order_lines"]
 MART_BUILDERS = {
@@ -145,6 +145,45 @@ def full_refresh(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame)
     return {"landing": loaded.n_written, **counts}
 
 
+def daily_run(
+    warehouse: Warehouse,
+    day,
+    base_url: str,
+    landing_root: str,
+    retries: int = 2,
+    fetcher_factory=None,
+) -> dict[str, int]:
+    """The scheduled run for one day: fetch that day's files (a missing day is fine), then a full refresh.
+
+    The whole run is retried up to ``retries`` times on failure, as a
+    scheduler would; the fetch skips files already landed, so a retry only
+    fetches what is still missing.  The manifest of each attempt is stored
+    as ``fetch_manifest``.
+    """
+    spark = warehouse.spark
+    attempt = 0
+    while True:
+        try:
+            listing = landing.list_landing_folder(spark, landing_root)
+            manifest = fetch.fetch_daily_files(
+                listing,
+                fetch.stores_of(listing),
+                day,
+                day,
+                base_url,
+                landing_root,
+                fetcher_factory=fetcher_factory or fetch.url_fetcher,
+            )
+            warehouse.write(manifest, "fetch_manifest", "replace")
+            listing = landing.list_landing_folder(spark, landing_root)
+            raw = landing.read_landing_folder(spark, landing_root, listing)
+            return full_refresh(warehouse, raw, listing)
+        except Exception:
+            attempt += 1
+            if attempt > retries:
+                raise
+
+
 def counts_frame(warehouse: Warehouse, counts: dict[str, int]) -> DataFrame:
     """The row counts of a run as a (table_name, n_rows) DataFrame."""
     return warehouse.spark.createDataFrame(

@@ -65,3 +65,12 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (milliseconds since the epoch)."""
     fs, p = _fs_and_path(spark, path)
     fs.setTimes(p, int(millis), -1)
+
+
+def as_url(path: str) -> str:
+    """A path or Hadoop-style URI as a URL with an authority part (``file:/x`` -> ``file:///x``)."""
+    if path.startswith("/"):
+        return "file://" + path
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file:///" + path[len("file:"):].lstrip("/")
+    return path

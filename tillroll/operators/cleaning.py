@@ -32,12 +32,14 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] = LANDING_NAMES) -> Da
 def dedup_exact(df: DataFrame, keys: list[str] | None = None, lineage: str = LINEAGE) -> DataFrame:
     """One row per group of rows equal on ``keys`` (nulls equal), keeping the smallest lineage.
 
-    ``keys`` defaults to every column but the lineage column.  This is a single
-    hash-partitioned aggregate on all key columns: it combines partially on the
-    map side, and a hot value in any one column does not skew it.
+    ``keys`` defaults to every column but the lineage column.  Rows are
+    hash-partitioned on all key columns, so a hot value in any one column does
+    not skew the work.  Copies are rare, so combining on the map side would not
+    shrink the shuffle; the rows are shuffled first and grouped once, in the
+    reducers.
     """
     keys = keys or [c for c in df.columns if c != lineage]
-    return df.groupBy(*keys).agg(F.min(lineage).alias(lineage)).select(*df.columns)
+    return df.repartition(*keys).groupBy(*keys).agg(F.min(lineage).alias(lineage)).select(*df.columns)
 
 
 def cast_columns(df: DataFrame) -> DataFrame:
@@ -103,4 +105,8 @@ def dedup_with_counts(raw: DataFrame) -> DataFrame:
     Lets the load report how many rows it read and dropped from the same
     aggregate that removes the copies.
     """
-    return raw.groupBy(*SOURCE_COLUMNS).agg(F.min(LINEAGE).alias(LINEAGE), F.count(F.lit(1)).alias("n_copies"))
+    return (
+        raw.repartition(*SOURCE_COLUMNS)
+        .groupBy(*SOURCE_COLUMNS)
+        .agg(F.min(LINEAGE).alias(LINEAGE), F.count(F.lit(1)).alias("n_copies"))
+    )

@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 
 _CUST, _CODE, _TS = "customer_id", "stock_code", "invoice_date"
 
+KEYED_COLUMNS = [_CUST, _CODE, _TS, "order_line_id", "quantity", "is_cancellation"]
+
+
+def keyed_lines(stg: DataFrame) -> DataFrame:
+    """Lines of identified customers with their key: all that both operators read.
+
+    Staging rows carry the line key only after a window over all lines;
+    materialise this projection once (``checkpoint``, or read it from the
+    stored fact table) when both operators, or several branches, use it.
+    """
+    return stg.where(F.col(_CUST).isNotNull()).select(*KEYED_COLUMNS)
+
 
 def match_cancellations(stg: DataFrame, window_days: int = 90) -> DataFrame:
     """For each identified customer's cancellation line, the latest earlier sale of the same product.
@@ -26,9 +38,7 @@ def match_cancellations(stg: DataFrame, window_days: int = 90) -> DataFrame:
     ``cancel_order_line_id, sale_order_line_id, days_between`` (nulls when
     nothing matches).
     """
-    lines = stg.where(F.col(_CUST).isNotNull()).select(
-        _CUST, _CODE, _TS, "order_line_id", "is_cancellation"
-    )
+    lines = keyed_lines(stg)
     sales = lines.where(~F.col("is_cancellation"))
     cancels = lines.where(F.col("is_cancellation"))
 
@@ -112,7 +122,7 @@ def allocate_cancellations_fifo(stg: DataFrame) -> DataFrame:
     distinct cancellation times; only lines that share a time are ordered
     among themselves by key.
     """
-    lines = stg.where(F.col(_CUST).isNotNull())
+    lines = keyed_lines(stg)
     supply = (
         lines.where(~F.col("is_cancellation") & (F.col("quantity") > 0))
         .groupBy(_CUST, _CODE, _TS)

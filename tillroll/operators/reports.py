@@ -235,3 +235,45 @@ def latest_country(landing: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(latest_value("country", "invoice_date").alias("country"))
     )
+
+
+def customer_country_history(landing: DataFrame) -> DataFrame:
+    """For identified customers seen in two or more countries: each country's first and last time and lines.
+
+    Customers move; the dimension keeps only the latest country, and this
+    report shows the moves behind it.  Works on one row per (customer,
+    country), so the window per customer holds a handful of rows.
+    """
+    per_country = (
+        landing.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(
+            F.min("invoice_date").alias("first_seen_at"),
+            F.max("invoice_date").alias("last_seen_at"),
+            F.count(F.lit(1)).cast("long").alias("n_lines"),
+        )
+    )
+    n_countries = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    return per_country.withColumn("_n", n_countries).where(F.col("_n") >= 2).drop("_n")
+
+
+def basket_size_by_month(landing: DataFrame) -> DataFrame:
+    """Per month: sales invoices, and the mean lines, distinct products and units per sales invoice."""
+    per_invoice = (
+        exclude_cancellations(landing)
+        .groupBy("invoice_no")
+        .agg(
+            F.min("invoice_date").alias("invoice_date"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_distinct("stock_code").alias("n_products"),
+            F.sum("quantity").alias("units"),
+        )
+    )
+    return per_invoice.groupBy(
+        F.year("invoice_date").cast("long").alias("year"), F.month("invoice_date").cast("long").alias("month")
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("n_invoices"),
+        F.avg("n_lines").alias("avg_lines"),
+        F.avg("n_products").alias("avg_products"),
+        F.avg("units").alias("avg_units"),
+    )

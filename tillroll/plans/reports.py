@@ -57,6 +57,14 @@ def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.product_description_history(retail_landing(spark, data_dir))
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_country_history(retail_landing(spark, data_dir))
+
+
+def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.basket_size_by_month(retail_landing(spark, data_dir))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_customers_by_month(retail_landing(spark, data_dir))
 
@@ -69,12 +77,18 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_products(retail_landing(spark, data_dir), 20)
 
 
+def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed lines of identified customers, computed once and checkpointed to shared storage."""
+    shared_dir(spark)
+    return matching.keyed_lines(staged(spark, data_dir)).checkpoint()
+
+
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.match_cancellations(staged(spark, data_dir), window_days=90)
+    return matching.match_cancellations(keyed_lines(spark, data_dir), window_days=90)
 
 
 def allocate_cancellations_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.allocate_cancellations_fifo(staged(spark, data_dir))
+    return matching.allocate_cancellations_fifo(keyed_lines(spark, data_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +280,22 @@ SELECT p.a AS stock_code_a, p.b AS stock_code_b, CAST(p.n_ab AS BIGINT) AS n_inv
 FROM p JOIN i ia ON ia.stock_code = p.a JOIN i ib ON ib.stock_code = p.b
 WHERE p.n_ab >= (SELECT s FROM t)
 """
+
+CUSTOMER_COUNTRY_HISTORY_SQL = """
+WITH t AS (
+    SELECT customer_id, country, min(invoice_date) AS first_seen_at, max(invoice_date) AS last_seen_at,
+           CAST(count(*) AS BIGINT) AS n_lines
+    FROM retail_landing WHERE customer_id IS NOT NULL AND country IS NOT NULL GROUP BY ALL)
+SELECT * FROM t WHERE customer_id IN (SELECT customer_id FROM t GROUP BY customer_id HAVING count(*) >= 2)
+"""
+
+BASKET_SIZE_BY_MONTH_SQL = """
+WITH i AS (
+    SELECT invoice_no, min(invoice_date) AS invoice_date, count(*) AS n_lines,
+           count(DISTINCT stock_code) AS n_products, sum(quantity) AS units
+    FROM retail_landing WHERE NOT is_cancellation GROUP BY invoice_no)
+SELECT CAST(year(invoice_date) AS BIGINT) AS year, CAST(month(invoice_date) AS BIGINT) AS month,
+       CAST(count(*) AS BIGINT) AS n_invoices, avg(n_lines) AS avg_lines, avg(n_products) AS avg_products,
+       avg(CAST(units AS DOUBLE)) AS avg_units
+FROM i GROUP BY 1, 2
+"""

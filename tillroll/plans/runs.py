@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import marts
-from tillroll.operators.quality import WAREHOUSE_CHECKS
 from tillroll.operators.staging import stg_lines
 from tillroll.plans import jobs
 from tillroll.plans.incremental import IncrementalLanding
@@ -23,7 +22,7 @@ from tillroll.plans.warehouse import (
     DIM_CUSTOMERS_SQL,
     DIM_DATE_SQL,
     DIM_PRODUCTS_SQL,
-    FACT_ORDER_LINES_SQL,
+    QUALITY_REPORT_SQL,
     STG_LINES_SQL,
 )
 from tillroll.session import run_dir
@@ -214,36 +213,4 @@ FULL_REFRESH_SQL = (
 )
 
 
-def _quality_suite_sql() -> str:
-    tables = {
-        "stg_lines": STG_LINES_SQL,
-        "dim_customers": DIM_CUSTOMERS_SQL,
-        "dim_products": DIM_PRODUCTS_SQL,
-        "dim_date": DIM_DATE_SQL,
-        "fact_order_lines": FACT_ORDER_LINES_SQL,
-    }
-    rows = []
-    for c in WAREHOUSE_CHECKS:
-        child = tables[c.table]
-        if c.kind == "not_null":
-            failures = f"SELECT count(*) FROM ({child}) WHERE {c.column} IS NULL"
-        elif c.kind == "unique":
-            failures = (
-                f"SELECT count(*) FROM (SELECT {c.column} FROM ({child}) WHERE {c.column} IS NOT NULL "
-                f"GROUP BY 1 HAVING count(*) > 1)"
-            )
-        else:
-            where = f" AND {c.where}" if c.where else ""
-            failures = (
-                f"SELECT count(*) FROM ({child}) x WHERE x.{c.column} IS NOT NULL{where} AND NOT EXISTS "
-                f"(SELECT 1 FROM ({tables[c.parent]}) p WHERE p.{c.parent_column} = x.{c.column})"
-            )
-        rows.append(
-            f"SELECT '{c.name}' AS check_name, '{c.kind}' AS kind, '{c.table}' AS table_name, "
-            f"'{c.column}' AS column_name, CAST(({failures}) AS BIGINT) AS failures"
-        )
-    union = "\nUNION ALL\n".join(rows)
-    return f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({union})"
-
-
-QUALITY_SUITE_SQL = _quality_suite_sql()
+QUALITY_SUITE_SQL = QUALITY_REPORT_SQL

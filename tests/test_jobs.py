@@ -53,7 +53,8 @@ def test_full_refresh_is_repeatable_and_gated(spark, small_dir):
     second = jobs.full_refresh(warehouse, raw, listing)
     assert first == second and first["landing"] == first["fact_order_lines"] == first["stg_lines"]
     assert rows_of_spark(warehouse.read("fact_order_lines")) == fact_once
-    # A landing line without a product breaks the not-null checks: the run stores its report, then fails.
+    # A deliberately broken copy of the test rows: one invoice loses its product codes, which breaks
+    # the not-null checks; the run stores its report, then fails.
     broken = raw.withColumn("StockCode", F.when(F.col("InvoiceNo") == raw.first()["InvoiceNo"], None).otherwise(F.col("StockCode")))
     with pytest.raises(QualityCheckFailed) as failure:
         jobs.full_refresh(warehouse, broken, listing)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import exclude_cancellations
+from tillroll.session import shared_dir
 
 
 def baskets(landing: DataFrame) -> DataFrame:
@@ -41,7 +42,15 @@ def frequent_product_pairs(landing: DataFrame, min_share: float = 0.01, min_coun
 
     Returns support, both confidences and lift for each pair.
     """
-    b = baskets(landing)
+    return frequent_pairs_of(baskets(landing), min_share, min_count)
+
+
+def frequent_pairs_of(b: DataFrame, min_share: float = 0.01, min_count: int = 2) -> DataFrame:
+    """``frequent_product_pairs`` over basket rows (``invoice_no, stock_code``, distinct).
+
+    The basket rows are read four times (basket count, product counts, the
+    pair join and its inputs); materialise them once when they are costly.
+    """
     n_baskets = b.agg(F.count_distinct("invoice_no").cast("long")).scalar()
     # Exact decimal arithmetic: 0.01 * N in floating point can land just above an integer.
     share = F.lit(Decimal(str(min_share)))
@@ -77,6 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     checkpointed each round to the session's checkpoint folder, so the
     lineage stays one round long and a lost executor recomputes one round.
     """
+    shared_dir(nodes.sparkSession)
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
@@ -101,7 +111,11 @@ def product_co_purchase_groups(landing: DataFrame, min_invoices: int = 5) -> Dat
     Returns ``stock_code, group_id, group_size``; group_id is the smallest
     code of the component.
     """
-    b = baskets(landing)
+    return co_purchase_groups_of(baskets(landing), min_invoices)
+
+
+def co_purchase_groups_of(b: DataFrame, min_invoices: int = 5) -> DataFrame:
+    """``product_co_purchase_groups`` over basket rows (``invoice_no, stock_code``, distinct)."""
     item_counts = b.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n_item"))
     # A product on fewer invoices than the link threshold can have no link.
     linkable = b.join(item_counts.where(F.col("n_item") >= min_invoices).select("stock_code"), "stock_code", "left_semi")

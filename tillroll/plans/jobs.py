@@ -54,17 +54,20 @@ def load_rows(warehouse: Warehouse, scanned: DataFrame, table: str = "landing")
     """Clean and de-duplicate scanned rows and replace the landing table with them.
 
     Rows read and rows kept are counted by an observation on the write itself;
-    the number of files with data is a small separate aggregate.
+    the number of files with data is a small separate aggregate, run alongside
+    the write.
     """
     observation = Observation(f"load_{warehouse.database}_{table}")
     groups = cleaning.dedup_with_counts(scanned).observe(
         observation, F.sum("n_copies").alias("n_raw"), F.count(F.lit(1)).alias("n_groups")
     )
     rows = cleaning.type_lines(groups)
-    n_written = warehouse.write(rows, table, "replace")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        files = pool.submit(lambda: scanned.agg(F.count_distinct(LINEAGE)).first()[0])
+        n_written = warehouse.write(rows, table, "replace")
+        n_files = files.result()
     metrics = observation.get
     n_raw = int(metrics["n_raw"] or 0)
-    n_files = scanned.agg(F.count_distinct(LINEAGE)).first()[0]
     return LoadResult(
         landing=warehouse.read(table),
         n_rows_raw=n_raw,
@@ -98,8 +101,9 @@ def load_valid_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFr
         "file_path", "header"
     )
     warehouse.write(quarantine, "quarantine", "replace")
-    valid = verdicts.where(F.col("is_valid")).select(F.col("file_path").alias(LINEAGE))
-    scanned = landing.scan_rows(raw_lines).join(valid, LINEAGE, "left_semi")
+    # Rejected files are few: remove their rows with an anti-join (AQE broadcasts it when small).
+    rejected = verdicts.where(~F.col("is_valid")).select(F.col("file_path").alias(LINEAGE))
+    scanned = landing.scan_rows(raw_lines).join(rejected, LINEAGE, "left_anti")
     return load_rows(warehouse, scanned, table)
 
 

@@ -91,13 +91,18 @@ def allocate_cancellations_fifo(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.allocate_cancellations_fifo(keyed_lines(spark, data_dir))
 
 
+def basket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (invoice, product) pairs of sales lines, computed once and checkpointed to shared storage."""
+    shared_dir(spark)
+    return baskets.baskets(retail_landing(spark, data_dir)).checkpoint()
+
+
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.frequent_product_pairs(retail_landing(spark, data_dir), min_share=0.01, min_count=2)
+    return baskets.frequent_pairs_of(basket_rows(spark, data_dir), min_share=0.01, min_count=2)
 
 
 def product_co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
-    return baskets.product_co_purchase_groups(retail_landing(spark, data_dir), min_invoices=5)
+    return baskets.co_purchase_groups_of(basket_rows(spark, data_dir), min_invoices=5)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tillroll.operators.quality import WAREHOUSE_CHECKS
 from tillroll.operators.staging import stg_lines as staging_model
 from tillroll.operators.staging import with_line_seq, with_surrogate_key
 from tillroll.plans.tables import retail_landing
+from tillroll.session import shared_dir
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +142,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 19 checks' results over marts built in memory from the landing table (no gate)."""
-    return quality.quality_report(warehouse_tables(staged(spark, data_dir)))
+    """The 19 checks' results over marts built from the landing table, without writing them (no gate).
+
+    The staging rows feed the five marts and ten checks, so they are computed
+    once and checkpointed to shared storage.
+    """
+    shared_dir(spark)
+    return quality.quality_report(warehouse_tables(staged(spark, data_dir).checkpoint()))
 
 
 # ---------------------------------------------------------------------------

@@ -145,24 +145,55 @@ def late_line_days(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _relative(path_col: Column, root: str) -> Column:
+def relative_path(path_col: Column, root: str) -> Column:
     """Path relative to the folder root, whatever URI scheme the reader reports."""
     root_name = root.rstrip("/").split("://")[-1].lstrip("/")
     return F.regexp_replace(path_col, r"^.*?\Q" + root_name + r"\E/", "")
 
 
+def _first_lines(batches):
+    """Executor side: the first line of each file, read from its first bytes only."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    from tillroll.sources.fs import as_url
+
+    for batch in batches:
+        headers = []
+        for path, length in zip(batch["path"], batch["length"]):
+            if length == 0:
+                headers.append(None)
+                continue
+            filesystem, inner = pafs.FileSystem.from_uri(as_url(path))
+            head = b""
+            with filesystem.open_input_stream(inner) as stream:
+                while b"\n" not in head and len(head) < length:
+                    chunk = stream.read(1 << 16)
+                    if not chunk:
+                        break
+                    head += chunk
+            headers.append(head.split(b"\n", 1)[0].decode("utf-8", errors="replace"))
+        yield batch.assign(header=headers)
+
+
 def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Listing of a landing folder: relative path, first line, size and arrival time of every file.
 
-    Uses the ``binaryFile`` source, which reads whole files: suited to daily
-    exports of a few megabytes.  Files of every name are listed, so that the
-    data-file rule applies in one place.
+    File names, sizes and times come from the ``binaryFile`` source without
+    its content column, so no file is read in full; the first line of each
+    file is then read on the executors from the file's first bytes.  Files of
+    every name are listed, so that the data-file rule applies in one place.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    first_line = F.substring_index(F.decode(F.col("content"), "UTF-8"), "\n", 1)
-    return files.select(
-        _relative(F.col("path"), root).alias("file_path"),
-        F.when(F.col("length") == 0, F.lit(None).cast("string")).otherwise(first_line).alias("header"),
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    headed = files.mapInPandas(_first_lines, "path string, length long, modificationTime timestamp, header string")
+    return headed.select(
+        relative_path(F.col("path"), root).alias("file_path"),
+        F.col("header"),
         F.col("length").cast("long").alias("n_bytes"),
         F.col("modificationTime").cast("timestamp").alias("modified_at"),
     )
@@ -200,7 +231,7 @@ def read_landing_folder(spark: SparkSession, root: str, listing: DataFrame | Non
     expected = F.array(*[F.lit(c) for c in SOURCE_COLUMNS])
     data_files = listing.where(is_data_file("file_path") & F.col("header").isNotNull())
     other = data_files.where(~F.coalesce(header_names("header") == expected, F.lit(False)))
-    lineage = _relative(F.col("_metadata.file_path"), root).alias(LINEAGE)
+    lineage = relative_path(F.col("_metadata.file_path"), root).alias(LINEAGE)
 
     main = (
         spark.read.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS]))

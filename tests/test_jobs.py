@@ -103,3 +103,14 @@ def test_jdbc_round_trip_keeps_text_and_nulls(spark):
     write_jdbc(rows, url, "t", "replace", props)
     back = read_jdbc(spark, url, "t", props)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_partitioned_fact_reads_back_whole(spark, small_dir):
+    warehouse = new_warehouse(spark)
+    warehouse.register("landing", f"{small_dir}/retail_landing.parquet")
+    counts = jobs.build_warehouse(warehouse, "landing", partition_by={"fact_order_lines": ["date_day"]})
+    fact = warehouse.read("fact_order_lines")
+    assert fact.count() == counts["fact_order_lines"] == counts["stg_lines"]
+    one_day = fact.select("date_day").first()[0]
+    plan = fact.where(F.col("date_day") == F.lit(one_day))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_day" in plan

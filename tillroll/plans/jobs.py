@@ -107,15 +107,24 @@ def load_valid_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFr
     return load_rows(warehouse, scanned, table)
 
 
-def build_warehouse(warehouse: Warehouse, landing_table: str = "landing", threads: int = 4) -> dict[str, int]:
+def build_warehouse(
+    warehouse: Warehouse,
+    landing_table: str = "landing",
+    threads: int = 4,
+    partition_by: dict[str, list[str]] | None = None,
+) -> dict[str, int]:
     """Publish the staging view over the landing table and rebuild the four marts (replacing them).
 
-    Returns the row count of every published object.
+    ``partition_by`` names partition columns per mart, for example
+    ``{"fact_order_lines": ["date_day"]}`` on a large warehouse, so that day
+    filters prune files; small warehouses are better unpartitioned (no tiny
+    files).  Returns the row count of every published object.
     """
     stg = warehouse.publish_staging_view("stg_lines", landing_table)
+    layout = partition_by or {}
 
     def build(name: str) -> tuple[str, int]:
-        return name, warehouse.write(MART_BUILDERS[name](stg), name, "replace")
+        return name, warehouse.write(MART_BUILDERS[name](stg), name, "replace", layout.get(name))
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         counts = dict(pool.map(build, MART_TABLES))

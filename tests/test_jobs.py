@@ -114,3 +114,14 @@ def test_partitioned_fact_reads_back_whole(spark, small_dir):
     one_day = fact.select("date_day").first()[0]
     plan = fact.where(F.col("date_day") == F.lit(one_day))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_day" in plan
+
+
+def test_bucketed_landing_feeds_the_staging_window_without_a_shuffle(spark, small_dir):
+    warehouse = new_warehouse(spark)
+    loaded = jobs.load_raw_files(warehouse, invoice_lines(spark, small_dir), landed_files(spark, small_dir), buckets=4)
+    files = [n for n in fs.list_names(spark, warehouse.location("landing")) if n.endswith(".parquet")]
+    assert len(files) <= 4
+    stg = warehouse.publish_staging_view("stg_lines", "landing")
+    plan = stg._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan
+    assert stg.count() == loaded.n_rows_loaded

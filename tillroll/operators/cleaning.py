@@ -99,6 +99,37 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return type_lines(dedup_exact(raw.select(*SOURCE_COLUMNS, LINEAGE), SOURCE_COLUMNS))
 
 
+# The columns a landing table is clustered on: the staging window's partition columns.
+LINE_GROUP = ["invoice_no", "stock_code", "invoice_date"]
+
+
+def clustered_clean_lines(raw: DataFrame, partitions: int) -> DataFrame:
+    """``clean_lines`` laid out in ``partitions`` hash partitions of (invoice_no, stock_code, invoice_date).
+
+    Copies of a line agree on invoice, product and time, so the copies can be
+    brought together by hashing those three alone; the time is parsed first
+    (a strict, one-to-one format, so grouping on the parsed value is grouping
+    on the text).  The result is partitioned exactly as a table bucketed on
+    ``LINE_GROUP`` into ``partitions`` buckets, and as the staging window
+    wants: writing it bucketed adds no shuffle, and reading it back feeds
+    the window without one.  Carries ``n_copies`` for the load counts.
+    """
+    timed = raw.select(*SOURCE_COLUMNS, LINEAGE, parse_invoice_time("InvoiceDate").alias("_time"))
+    together = timed.repartition(partitions, "InvoiceNo", "StockCode", "_time")
+    groups = together.groupBy("InvoiceNo", "StockCode", "_time", *[c for c in SOURCE_COLUMNS if c not in ("InvoiceNo", "StockCode")]).agg(
+        F.min(LINEAGE).alias(LINEAGE), F.count(F.lit(1)).alias("n_copies")
+    )
+    typed = (
+        groups.drop("InvoiceDate")
+        .withColumnRenamed("_time", "InvoiceDate")
+        .transform(rename_columns)
+        .transform(cast_columns)
+        .transform(strip_descriptions)
+        .transform(flag_cancellations)
+    )
+    return typed.select(*LANDING_COLUMNS, "n_copies")
+
+
 def dedup_with_counts(raw: DataFrame) -> DataFrame:
     """``dedup_exact`` on the eight source columns, also counting the copies of each line.
 

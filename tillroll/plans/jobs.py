@@ -50,21 +50,27 @@ class LoadResult:
         }
 
 
-def load_rows(warehouse: Warehouse, scanned: DataFrame, table: str = "landing") -> LoadResult:
+def load_rows(warehouse: Warehouse, scanned: DataFrame, table: str = "landing", buckets: int | None = None) -> LoadResult:
     """Clean and de-duplicate scanned rows and replace the landing table with them.
 
-    Rows read and rows kept are counted by an observation on the write itself;
-    the number of files with data is a small separate aggregate, run alongside
+    With ``buckets``, the table is stored bucketed on invoice, product and
+    time (see ``cleaning.clustered_clean_lines``): the load shuffles once and
+    every later staging window reads the table without a shuffle.  Rows read
+    and rows kept are counted by an observation on the write itself; the
+    number of files with data is a small separate aggregate, run alongside
     the write.
     """
     observation = Observation(f"load_{warehouse.database}_{table}")
-    groups = cleaning.dedup_with_counts(scanned).observe(
-        observation, F.sum("n_copies").alias("n_raw"), F.count(F.lit(1)).alias("n_groups")
-    )
-    rows = cleaning.type_lines(groups)
+    metrics_of = [F.sum("n_copies").alias("n_raw"), F.count(F.lit(1)).alias("n_groups")]
+    if buckets:
+        rows = cleaning.clustered_clean_lines(scanned, buckets).observe(observation, *metrics_of).drop("n_copies")
+        layout = (buckets, cleaning.LINE_GROUP)
+    else:
+        rows = cleaning.type_lines(cleaning.dedup_with_counts(scanned).observe(observation, *metrics_of))
+        layout = None
     with ThreadPoolExecutor(max_workers=2) as pool:
         files = pool.submit(lambda: scanned.agg(F.count_distinct(LINEAGE)).first()[0])
-        n_written = warehouse.write(rows, table, "replace")
+        n_written = warehouse.write(rows, table, "replace", bucket_by=layout)
         n_files = files.result()
     metrics = observation.get
     n_raw = int(metrics["n_raw"] or 0)
@@ -78,14 +84,27 @@ def load_rows(warehouse: Warehouse, scanned: DataFrame, table: str = "landing")
     )
 
 
-def load_raw_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame, table: str = "landing") -> LoadResult:
+def landing_buckets(warehouse: Warehouse) -> int:
+    """Default bucket count of the landing table: the session's shuffle partition count."""
+    return int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def load_raw_files(
+    warehouse: Warehouse,
+    raw_lines: DataFrame,
+    listing: DataFrame,
+    table: str = "landing",
+    buckets: int | None = None,
+) -> LoadResult:
     """Load job: every data file's rows, cleaned and de-duplicated, replace the landing table.
 
     Fails, writing nothing, when the listing holds no ``.csv`` file.  Files are
-    not rejected for their header here; their rows were aligned by name when scanned.
+    not rejected for their header here; their rows were aligned by name when
+    scanned.  The table is bucketed for the staging window (``buckets``
+    defaults to the session's shuffle partitions; size it to the data).
     """
     scanned = landing.scan_rows(raw_lines, listing)
-    result = load_rows(warehouse, scanned, table)
+    result = load_rows(warehouse, scanned, table, buckets or landing_buckets(warehouse))
     stats = warehouse.spark.createDataFrame([result.stats()]).select(
         *[F.col(c).cast("long") for c in ["n_rows_raw", "n_rows_loaded", "n_duplicates_removed", "n_source_files"]]
     )
@@ -104,7 +123,7 @@ def load_valid_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFr
     # Rejected files are few: remove their rows with an anti-join (AQE broadcasts it when small).
     rejected = verdicts.where(~F.col("is_valid")).select(F.col("file_path").alias(LINEAGE))
     scanned = landing.scan_rows(raw_lines).join(rejected, LINEAGE, "left_anti")
-    return load_rows(warehouse, scanned, table)
+    return load_rows(warehouse, scanned, table, landing_buckets(warehouse))
 
 
 def build_warehouse(
@@ -147,12 +166,14 @@ def quality_suite(warehouse: Warehouse, raise_on_failure: bool = True) -> DataFr
     return stored
 
 
-def full_refresh(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame) -> dict[str, int]:
+def full_refresh(
+    warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame, buckets: int | None = None
+) -> dict[str, int]:
     """Reread every landed file, replace the landing table, rebuild staging and marts, run the checks.
 
     Raises ``QualityCheckFailed`` (after storing the report) when a check fails.
     """
-    loaded = load_raw_files(warehouse, raw_lines, listing, "landing")
+    loaded = load_raw_files(warehouse, raw_lines, listing, "landing", buckets)
     counts = build_warehouse(warehouse, "landing")
     quality_suite(warehouse)
     return {"landing": loaded.n_written, **counts}

@@ -36,8 +36,20 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table, self.database)
 
-    def write(self, df: DataFrame, table: str, mode: str = "replace", partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a table (``replace``, ``append`` or ``fail`` if it exists); return rows written."""
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        mode: str = "replace",
+        partition_by: list[str] | None = None,
+        bucket_by: tuple[int, list[str]] | None = None,
+    ) -> int:
+        """Write ``df`` as a table (``replace``, ``append`` or ``fail`` if it exists); return rows written.
+
+        ``bucket_by`` = (n, columns) stores the table in n hash buckets of the
+        columns, so that joins, aggregates and windows on exactly those
+        columns read it without a shuffle.
+        """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {sorted(MODES)}, not {mode!r}")
         observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
@@ -45,6 +57,9 @@ class Warehouse:
         writer = counted.write.format("parquet").mode(MODES[mode]).option("path", self.location(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            n, columns = bucket_by
+            writer = writer.bucketBy(n, *columns).sortBy(*columns)
         writer.saveAsTable(self.name(table))
         return int(observation.get["n"])
 

@@ -79,9 +79,17 @@ class Warehouse:
         return self.read(view)
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL with this warehouse as the current database."""
+        """Run SQL with this warehouse as the current database; the session's own current database is kept.
+
+        ``spark.sql`` resolves table names when it is called, so switching back
+        right after does not change what the returned DataFrame reads.
+        """
+        previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
-        return self.spark.sql(query)
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
 
 
 def write_table(warehouse: Warehouse, df: DataFrame, table: str, mode: str = "replace") -> int:

@@ -249,3 +249,25 @@ def test_suite_reports_then_fails(spark):
     assert report["relationships__fact_order_lines__customer_id"]["status"] == "pass"
     with pytest.raises(quality.QualityCheckFailed):
         quality.enforce(list(r.asDict() for r in report.values()))
+
+
+def test_command_line_full_refresh(spark, tmp_path, capsys):
+    from tillroll.__main__ import main
+
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    write_file(tmp_path / "landing", "s1/2021-09-01.csv", header + "\n1,A,mug,2,2021-09-01 10:00:00,1.5,42.0,UK\n1,A,mug,2,2021-09-01 10:00:00,1.5,42.0,UK\n")
+    write_file(tmp_path / "landing", "s1/2021-09-02.csv", header + "\nC2,A,mug,-1,2021-09-02 10:00:00,1.5,42.0,UK\n")
+    status = main(
+        ["full-refresh", "--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "wh"), "--database", "cli_test"],
+        spark=spark,
+    )
+    counts = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert status == 0
+    assert counts == {
+        "landing": "2",
+        "stg_lines": "2",
+        "dim_customers": "1",
+        "dim_products": "1",
+        "dim_date": "2",
+        "fact_order_lines": "2",
+    }

@@ -63,4 +63,10 @@ def test_other_errors_abort(spark, tmp_path):
 def test_header_check_ignores_padding_but_not_case():
     assert fetch.header_is_valid((" " + HEADER.replace(",", " , ") + "\r\n1,2").encode())
     assert not fetch.header_is_valid(HEADER.lower().encode())
-    assert not fetch.header_is_valid(("﻿" + HEADER).encode())
+    assert not fetch.header_is_valid(("\ufeff" + HEADER).encode())
+
+
+def test_date_range_is_inclusive_and_empty_when_reversed(spark):
+    days = [str(r["day"]) for r in landing.date_range(spark, "2021-12-30", "2022-01-02").orderBy("day").collect()]
+    assert days == ["2021-12-30", "2021-12-31", "2022-01-01", "2022-01-02"]
+    assert landing.date_range(spark, "2022-01-02", "2021-12-30").count() == 0

@@ -78,7 +78,7 @@ def test_header_verdicts(spark):
     files = [
         ("s/a.csv", good + "\r", 10),
         ("s/b.csv", "  InvoiceNo , StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country ", 10),
-        ("s/c.csv", "﻿" + good, 10),
+        ("s/c.csv", "\ufeff" + good, 10),
         ("s/d.csv", good.replace("CustomerID", "CustomerId"), 10),
         ("s/e.csv", None, 0),
         ("s/f.txt", "file,rows", 5),

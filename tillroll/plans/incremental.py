@@ -11,10 +11,13 @@ merged file.  A run:
 3. drops every cleaned row equal to a row already in the table (on the eight
    line fields, nulls equal), comparing only table rows of the invoice days
    the new rows touch;
-4. stages the survivors in one Spark job, partitioned by file;
-5. commits files one at a time in arrival order: the file's staged folder is
-   renamed into the increments (an atomic folder rename), then the file is
-   recorded in the merge log.
+4. stages the survivors in one Spark job, partitioned by file, and writes the
+   run's plan (file, folder key, rows) as a manifest;
+5. commits files one at a time in arrival order, each by one atomic folder
+   rename of its staged folder into the increments (an empty folder for a file
+   whose lines were all already loaded).  A file is merged exactly when its
+   folder is in the increments, so rows and the record of the merge can never
+   disagree.
 
 A run stopped at any point leaves every file's rows wholly present or wholly
 absent; rerunning recomputes the plan for the files not yet committed and
@@ -30,9 +33,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import clean_lines
-from tillroll.schema import LANDING_COLUMNS, LINE_FIELDS, LINEAGE
+from tillroll.schema import LANDING_COLUMNS, LANDING_SCHEMA, LINE_FIELDS, LINEAGE
 from tillroll.sources import fs, landing
 
 MERGE_KEY = "merge_id"
@@ -53,13 +57,18 @@ class IncrementalLanding:
         self.base = base.select(*LANDING_COLUMNS)
         self.root = root.rstrip("/")
         self.increments = f"{self.root}/increments"
-        self.log = f"{self.root}/merged_files"
+        self.manifests = f"{self.root}/manifests"
 
     # -- reading -----------------------------------------------------------
+    def _committed_keys(self) -> list[str]:
+        prefix = MERGE_KEY + "="
+        return [n[len(prefix):] for n in fs.list_names(self.spark, self.increments) if n.startswith(prefix)]
+
     def increment_rows(self) -> DataFrame | None:
-        if not any(n.startswith(MERGE_KEY + "=") for n in fs.list_names(self.spark, self.increments)):
+        if not self._committed_keys():
             return None
-        return self.spark.read.parquet(self.increments).select(*LANDING_COLUMNS)
+        schema = T.StructType(LANDING_SCHEMA.fields + [T.StructField(MERGE_KEY, T.StringType(), True)])
+        return self.spark.read.schema(schema).parquet(self.increments).select(*LANDING_COLUMNS)
 
     def table(self) -> DataFrame:
         """The landing table's current rows."""
@@ -67,11 +76,14 @@ class IncrementalLanding:
         return self.base if inc is None else self.base.unionByName(inc)
 
     def merged_files(self) -> DataFrame:
-        """Files recorded as merged: ``file_path, merge_id, n_rows``."""
+        """Files merged so far: ``file_path, merge_id, n_rows`` of planned files whose folder is committed."""
         schema = "file_path string, merge_id string, n_rows bigint"
-        if not any(n.endswith(".json") for n in fs.list_names(self.spark, self.log)):
+        keys = self._committed_keys()
+        if not keys or not any(n.endswith(".json") for n in fs.list_names(self.spark, self.manifests)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(self.log)
+        planned = self.spark.read.schema(schema).json(self.manifests)
+        committed = self.spark.createDataFrame([(k,) for k in keys], f"{MERGE_KEY} string")  # folder names
+        return planned.join(committed, MERGE_KEY, "left_semi").dropDuplicates([MERGE_KEY])
 
     # -- planning ----------------------------------------------------------
     def new_rows(self, raw_lines: DataFrame) -> DataFrame:
@@ -121,19 +133,22 @@ class IncrementalLanding:
         if staged:
             per_file = self.spark.read.parquet(staging).groupBy(MERGE_KEY).agg(F.count(F.lit(1)).alias("n"))
             counts = {r[MERGE_KEY]: r["n"] for r in per_file.collect()}  # one row per new file
+        keys = {path: hashlib.sha1(path.encode("utf-8")).hexdigest() for path in order}
+        run_id = staging.rsplit("/", 1)[-1]
+        manifest = "".join(
+            json.dumps({"file_path": p, "merge_id": k, "n_rows": int(counts.get(k, 0))}) + "\n" for p, k in keys.items()
+        )
+        fs.write_text(self.spark, f"{self.manifests}/{run_id}.json", manifest)
         committed, added = [], 0
         for path in order:
             if max_files is not None and len(committed) >= max_files:
                 break
-            key = hashlib.sha1(path.encode("utf-8")).hexdigest()
-            folder = f"{MERGE_KEY}={key}"
-            if folder in staged:
-                fs.rename(self.spark, f"{staging}/{folder}", f"{self.increments}/{folder}")
-            n = int(counts.get(key, 0))
-            entry = json.dumps({"file_path": path, "merge_id": key, "n_rows": n})
-            fs.write_text(self.spark, f"{self.log}/{key}.json", entry + "\n")
+            folder = f"{MERGE_KEY}={keys[path]}"
+            if folder not in staged:
+                fs.mkdirs(self.spark, f"{staging}/{folder}")  # nothing new in this file: commit an empty folder
+            fs.rename(self.spark, f"{staging}/{folder}", f"{self.increments}/{folder}")
             committed.append(path)
-            added += n
+            added += int(counts.get(keys[path], 0))
         if len(committed) == len(order):
             fs.delete_tree(self.spark, staging)  # this run's own staging folder, now empty of data
         return MergeReport(committed, order[len(committed):], added)

@@ -59,29 +59,35 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, renamed, with missing-value tokens nulled and the numeric columns typed."""
     raw = invoice_lines(spark, data_dir)
     tokens_nulled = raw.select(*[C.missing_to_null(c).alias(c) for c in SOURCE_COLUMNS], LINEAGE)
     return cleaning.cast_columns(cleaning.rename_columns(tokens_nulled))
 
 
 def flag_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's invoice number with its cancellation flag."""
     renamed = cleaning.rename_columns(invoice_lines(spark, data_dir))
     return cleaning.flag_cancellations(renamed).select("invoice_no", "is_cancellation")
 
 
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's description without surrounding white space of any kind."""
     return invoice_lines(spark, data_dir).select(C.strip_whitespace("Description").alias("description"))
 
 
 def trim_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's description without surrounding ordinary spaces."""
     return invoice_lines(spark, data_dir).select(C.trim_spaces("Description").alias("description"))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row's invoice time as a zone-less timestamp; malformed text fails."""
     return invoice_lines(spark, data_dir).select(C.parse_invoice_time("InvoiceDate").alias("invoice_date"))
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct raw line of the data files, with the smallest file path among its copies."""
     return cleaning.dedup_exact(raw_scan(spark, data_dir), SOURCE_COLUMNS)
 
 
@@ -103,10 +109,12 @@ def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store days from 2021-09-01 to 2022-02-28 with no day file in the landing folder yet."""
     return landing.pending_days(landed_files(spark, data_dir), "2021-09-01", "2022-02-28", overwrite=False)
 
 
 def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table's rows followed by the rows cleaned from the landed files, all kept."""
     return cleaning.union_files(retail_landing(spark, data_dir), cleaned(spark, data_dir))
 
 

@@ -74,6 +74,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most sales lines."""
     return sketches.approx_top_products(retail_landing(spark, data_dir), 20)
 
 
@@ -84,10 +85,12 @@ def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identified cancellation's latest earlier sale of the same product within 90 days."""
     return matching.match_cancellations(keyed_lines(spark, data_dir), window_days=90)
 
 
 def allocate_cancellations_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled units allocated to earlier purchases, oldest first."""
     return matching.allocate_cancellations_fifo(keyed_lines(spark, data_dir))
 
 
@@ -98,18 +101,22 @@ def basket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs on at least 1% of sales invoices (and at least two)."""
     return baskets.frequent_pairs_of(basket_rows(spark, data_dir), min_share=0.01, min_count=2)
 
 
 def product_co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products linked by at least five common sales invoices."""
     return baskets.co_purchase_groups_of(basket_rows(spark, data_dir), min_invoices=5)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four customer segments from recency, frequency and monetary value."""
     return segments.customer_segments(reports.customer_rfm(staged(spark, data_dir)), k=4)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product forecast for each of the four weeks after the data."""
     return segments.demand_forecast(retail_landing(spark, data_dir), horizon=4)
 
 

@@ -101,18 +101,22 @@ def is_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identified customer's latest non-null country."""
     return reports.latest_country(retail_landing(spark, data_dir))
 
 
 def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price range and first and last invoice time, cancellations included."""
     return reports.group_min_max(retail_landing(spark, data_dir))
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines per product."""
     return reports.group_count(retail_landing(spark, data_dir))
 
 
 def group_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoices per customer key (guest lines under UNKNOWN), cancellations included."""
     landing = retail_landing(spark, data_dir)
     return landing.groupBy(C.unknown_member("customer_id").alias("customer_id")).agg(
         F.count_distinct("invoice_no").cast("long").alias("n_orders")
@@ -120,10 +124,12 @@ def group_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows without a customer."""
     return quality.check_not_null(retail_landing(spark, data_dir), "customer_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice numbers on more than one landing row, with their row counts."""
     return quality.check_unique(retail_landing(spark, data_dir), "invoice_no")
 
 

@@ -271,3 +271,18 @@ def test_command_line_full_refresh(spark, tmp_path, capsys):
         "dim_date": "2",
         "fact_order_lines": "2",
     }
+
+
+def test_command_line_reports_a_failed_check(spark, tmp_path, capsys):
+    from tillroll.__main__ import main
+
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    # A made-up line without a product code: the staging and fact not-null checks fail.
+    write_file(tmp_path / "landing", "s1/2021-09-01.csv", header + "\n1,,mug,2,2021-09-01 10:00:00,1.5,42.0,UK\n")
+    status = main(
+        ["full-refresh", "--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "wh"), "--database", "cli_fail"],
+        spark=spark,
+    )
+    failed = capsys.readouterr().err
+    assert status == 1
+    assert "not_null__stg_lines__stock_code" in failed and "not_null__fact_order_lines__stock_code" in failed

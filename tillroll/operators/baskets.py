@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import exclude_cancellations
-from tillroll.session import shared_dir
+from tillroll.operators.components import connected_components
 
 
 def baskets(landing: DataFrame) -> DataFrame:
@@ -77,34 +77,6 @@ def frequent_pairs_of(b: DataFrame, min_share: float = 0.01, min_count: int = 2)
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Smallest reachable node (``group_id``) per node, by iterated min-label propagation.
-
-    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (taken as
-    undirected).  Each round every node takes the smallest label among itself
-    and its neighbours; rounds stop when no label changes.  Labels are
-    checkpointed each round to the session's checkpoint folder, so the
-    lineage stays one round long and a lost executor recomputes one round.
-    """
-    shared_dir(nodes.sparkSession)
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("group_id"))
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-
-
 def product_co_purchase_groups(landing: DataFrame, min_invoices: int = 5) -> DataFrame:
     """Connected components of the graph linking products on at least ``min_invoices`` common invoices.
 

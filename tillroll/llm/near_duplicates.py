@@ -7,9 +7,10 @@ of a band are candidates.  A candidate pair is a link only if its full sets are
 similar enough.
 
 Documents with equal sets are one class from the start.  Within a band's
-bucket, members are compared with a pivot rather than with each other, and then
-only members that still lie in different components, with a new pivot each
-round; a last pass compares whatever pairs are left.  So large groups of copies
+bucket, members are compared with a pivot rather than with each other: first
+with the most central one, then with another for those still in different
+components.  What is left apart is compared through each document's rarest
+shingles, which any two linked documents must share.  So large groups of copies
 cost one comparison per member and round, and no link between components is
 missed.
 
@@ -99,8 +100,9 @@ def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sets = [shingles(hasher.words(t), width).tobytes() for t in texts_of(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["node", "shingles"])
+            sets = [shingles(hasher.words(t), width).view(np.int64) for t in texts_of(batch["text"])]
+            lists = pa.array(sets, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["node", "shingles"])
 
     return run
 
@@ -112,8 +114,7 @@ def _similar(percent: int):
         for batch in batches:
             keep = []
             for left, right in zip(batch["left_set"], batch["right_set"], strict=True):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (left, right))
-                both = np.concatenate([a, b])
+                both = np.concatenate([left.values.to_numpy(), right.values.to_numpy()])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
@@ -135,8 +136,34 @@ def _could_match(n: Column, m: Column, percent: int) -> Column:
     return (100 * F.least(n, m)) >= (percent * F.greatest(n, m))
 
 
+def _across(members: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs ``src, dst`` that share ``key`` and lie in different components, each once."""
+    others = others.toDF(*[c if c == key else f"{c}_b" for c in others.columns])
+    apart = (F.col("label") != F.col("label_b")) & _could_match(F.col("n"), F.col("n_b"), percent)
+    ends = F.least("node", "node_b").alias("src"), F.greatest("node", "node_b").alias("dst")
+    return members.join(others, key).where(apart).select(*ends).distinct()
+
+
+def _rarest_shingles(open_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per document the rare shingles of which it shares at least one with every document it can be linked with.
+
+    A link leaves out fewer than ``n - percent * n / 100 + 1`` of a document's
+    shingles.  So the first that many in a common order, rarest first, meet
+    those of the other document.  Shingles that no other document has match
+    nothing; only their number counts.
+    """
+    held = sets.join(open_nodes, "node").select("node", "label", "n", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = held.join(common, "shingle").groupBy("node", "label", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
+    )
+    left_out = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    first = F.greatest(left_out - (F.col("n") - F.size("shared")), F.lit(0)).cast("int")
+    return ranked.select("node", "label", "n", F.explode(F.slice(F.col("shared")["shingle"], F.lit(1), first)).alias("shingle"))
+
+
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, pivot_rounds: int = 6
+    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, pivot_rounds: int = 2
 ) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -154,11 +181,14 @@ def near_duplicates(
     banded = full.join(classes.select("node", "n"), F.col("doc_id") == F.col("node")).select(
         "node", "n", F.explode("bands").alias("bucket")
     )
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    members = stored(banded.join(shared, "bucket").distinct(), "band-members")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = banded.join(shared, "bucket")
+    # A document that meets many others is likely the one that they are copies of: the best pivot.
+    central = met.groupBy("node").agg(F.sum("members").alias("meets"))
+    members = stored(met.select("bucket", "node", "n").join(central, "node").distinct(), "band-members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     candidates = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(candidates.mapInArrow(_full_sets(width), "node long, shingles binary"), "shingle-sets")
+    sets = stored(candidates.mapInArrow(_full_sets(width), "node long, shingles array<long>"), "shingle-sets")
     nodes = sets.select("node")
     links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).where("false")
     labels = nodes.select("node", F.col("node").alias("label"))
@@ -169,15 +199,13 @@ def near_duplicates(
         if members_open.isEmpty():
             break
         if attempt < pivot_rounds:
-            order = F.xxhash64("label", F.lit(attempt)) if attempt else F.col("label")
+            order = F.xxhash64("node", F.lit(attempt)) if attempt else -F.col("meets")
             one = F.min(F.struct(order.alias("order"), "label", "node", "n")).alias("pivot")
-            other = members_open.groupBy("bucket").agg(one).select("bucket", "pivot.label", "pivot.node", "pivot.n")
+            pivots = members_open.groupBy("bucket").agg(one).select("bucket", "pivot.label", "pivot.node", "pivot.n")
+            pairs = _across(members_open.select("bucket", "label", "node", "n"), pivots, "bucket", percent)
         else:
-            other = members_open
-        other = other.toDF(*[f"{c}_b" if c != "bucket" else c for c in other.columns])
-        apart = (F.col("label") != F.col("label_b")) if attempt < pivot_rounds else (F.col("label") < F.col("label_b"))
-        pairs = members_open.join(other, "bucket").where(apart & _could_match(F.col("n"), F.col("n_b"), percent))
-        pairs = pairs.select(F.col("node").alias("src"), F.col("node_b").alias("dst")).distinct()
+            rare = stored(_rarest_shingles(members_open.select("node", "label", "n").distinct(), sets, percent), "rare-shingles")
+            pairs = _across(rare, rare, "shingle", percent)
         found = _links(pairs, sets, percent)
         links = stored(links.unionByName(found), "links")
         labels = connected_components(nodes, links).withColumnRenamed("group_id", "label")

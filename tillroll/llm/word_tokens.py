@@ -20,9 +20,27 @@ class WordTable:
 
     def _clear(self) -> None:
         self._index: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self.counts = np.zeros(0, np.int64)
-        self._first = np.zeros(0, np.int64)
+        self._n_ids = 0
+        self._ids = np.zeros(1 << 16, np.uint32)
+        self.counts, self._first = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+
+    @staticmethod
+    def _room(values: np.ndarray, n: int) -> np.ndarray:
+        """``values`` with space for ``n`` entries; doubling keeps the copying in proportion."""
+        return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, len(values)), values.dtype)])
+
+    def _add(self, new: list[bytes]) -> None:
+        ids = self._encode(new)
+        low, high = len(self._index), len(self._index) + len(new)
+        self._index.update(zip(new, range(low, high), strict=True))
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        end = self._n_ids + int(counts.sum())
+        self.counts, self._first = self._room(self.counts, high), self._room(self._first, high)
+        self._ids = self._room(self._ids, end)
+        self.counts[low:high] = counts
+        self._first[low:high] = self._n_ids + np.cumsum(counts) - counts
+        self._ids[self._n_ids : end] = np.fromiter((i for found in ids for i in found), np.uint32, int(counts.sum()))
+        self._n_ids = end
 
     def codes(self, words: list[bytes]) -> np.ndarray:
         """The rows of the words in the table, adding words that are new; valid until the next call."""
@@ -30,13 +48,7 @@ class WordTable:
             self._clear()
         new = list(set(words) - self._index.keys())
         if new:
-            ids = self._encode(new)
-            self._index.update(zip(new, range(len(self._index), len(self._index) + len(new)), strict=True))
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for found in ids for i in found), np.uint32, int(counts.sum()))
-            self._ids = np.concatenate([self._ids, flat])
-            self.counts = np.concatenate([self.counts, counts])
-            self._first = np.cumsum(self.counts) - self.counts
+            self._add(new)
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
 
     def ids(self, codes: np.ndarray) -> np.ndarray:

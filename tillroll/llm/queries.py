@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_duplicates, near_duplicates, packing, personal_data, quality_rules
+from tillroll.llm import (
+    byte_pairs,
+    exact_duplicates,
+    licences,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    quality_scores,
+    repeated_lines,
+    token_counts,
+)
 from tillroll.plans.tables import read_table
 
 
@@ -55,3 +66,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to."""
     return exact_duplicates.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when lines shared by five or more stay only in the last of them."""
+    left = repeated_lines.without_repeated_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again."""
+    return byte_pairs.encode_and_decode(
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    )
+
+
+def quality_scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_scores.score(docs, quality_scores.learn(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))

@@ -9,6 +9,8 @@ import numpy as np
 
 _RUNS = ((re.compile(r"[a-z]+"), "x"), (re.compile(r"[A-Z]+"), "X"), (re.compile(r"[^\x00-\x7F]+"), "u"))
 N_FEATURES = 5
+#: What a feature that no example has adds to ordinary text: forms never seen are not marked.
+UNSEEN = 1.5
 
 
 def shape(word: str) -> str:
@@ -116,4 +118,5 @@ def train(labelled: list[list[tuple[str, str]]], steps: int = 200, rate: float =
         ):
             seen += grad**2
             weights += rate * grad / np.sqrt(seen)
+    field.weights[0, 0] = UNSEEN
     return field

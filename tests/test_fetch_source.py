@@ -61,9 +61,9 @@ def test_other_errors_abort(spark, tmp_path):
 
 
 def test_header_check_ignores_padding_but_not_case():
-    assert fetch.header_is_valid((" " + HEADER.replace(",", " , ") + "\r\n1,2").encode())
-    assert not fetch.header_is_valid(HEADER.lower().encode())
-    assert not fetch.header_is_valid(("\ufeff" + HEADER).encode())
+    assert fetch._HEADER.match((" " + HEADER.replace(",", " , ") + "\r\n1,2").encode())
+    assert not fetch._HEADER.match(HEADER.lower().encode())
+    assert not fetch._HEADER.match(("\ufeff" + HEADER).encode())
 
 
 def test_date_range_is_inclusive_and_empty_when_reversed(spark):

@@ -1,41 +1 @@
 """Column expressions used by the cleaning, staging and mart steps."""
-
-from tillroll.functions.columns import (
-    calendar_parts,
-    exact_sum,
-    invoice_day,
-    is_cancellation,
-    is_weekend,
-    latest_value,
-    line_amount,
-    missing_to_null,
-    money,
-    parse_customer_id,
-    parse_invoice_time,
-    parse_price,
-    parse_quantity,
-    strip_whitespace,
-    surrogate_key,
-    trim_spaces,
-    unknown_member,
-)
-
-__all__ = [
-    "calendar_parts",
-    "exact_sum",
-    "invoice_day",
-    "is_cancellation",
-    "is_weekend",
-    "latest_value",
-    "line_amount",
-    "missing_to_null",
-    "money",
-    "parse_customer_id",
-    "parse_invoice_time",
-    "parse_price",
-    "parse_quantity",
-    "strip_whitespace",
-    "surrogate_key",
-    "trim_spaces",
-    "unknown_member",
-]

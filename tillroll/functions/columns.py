@@ -100,7 +100,7 @@ def surrogate_key(invoice_no, stock_code, invoice_date, line_seq, separator: str
     parts = [
         _col(invoice_no),
         _col(stock_code),
-        F.date_format(_col(invoice_date), TIMESTAMP_FORMAT),
+        _col(invoice_date).cast("string"),  # as it stands: formatting would move it into the session's time zone
         _col(line_seq).cast("string"),
     ]
     if separator:

@@ -1,85 +1,64 @@
 """The staging model: one row per landing row with day, amount, sequence and line key.
 
-The model is written once, as Spark SQL over a named source, so that the same
-text serves as a DataFrame transformation and as the body of the catalog view
-that other models read by name (a SQL view is re-resolved on every read, so it
-follows a replaced landing table).
+Each derived column has one definition, as a Spark SQL expression.  The
+DataFrame functions and the published view both use it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import surrogate_key
+# Tells apart lines that share invoice, product and time.  All three columns
+# partition the window, so no group is large whatever the customer or product.
+LINE_SEQ = """CAST(row_number() OVER (
+    PARTITION BY invoice_no, stock_code, invoice_date
+    ORDER BY unit_price NULLS LAST, quantity NULLS LAST, trim(description) NULLS LAST,
+             customer_id NULLS LAST, country NULLS LAST) AS BIGINT)"""
+
+# The time is written as it stands, without a time zone; null if any part is null.
+ORDER_LINE_ID = "md5(invoice_no || stock_code || CAST(invoice_date AS STRING) || CAST(line_seq AS STRING))"
+
+# Scaled before rounding, so that the double itself decides and not its shortest text.
+LINE_AMOUNT = "round(CAST(quantity AS DOUBLE) * unit_price * 100D, 0) / 100D"
+
+# The model's columns in order, over landing rows that have their line_seq.
+MODEL = {
+    "invoice_no": "invoice_no",
+    "stock_code": "stock_code",
+    "description": "trim(description)",
+    "quantity": "quantity",
+    "invoice_date": "invoice_date",
+    "invoice_date_day": "CAST(invoice_date AS DATE)",
+    "unit_price": "unit_price",
+    "customer_id": "customer_id",
+    "country": "country",
+    "is_cancellation": "is_cancellation",
+    "line_amount": LINE_AMOUNT,
+    "line_seq": "line_seq",
+    "order_line_id": ORDER_LINE_ID,
+}
 
-# Staging model over {source}, a landing table.  line_seq numbers the rows that
-# share invoice, product and time (a repeated scan, or the same product twice
-# on one invoice); its order makes the numbering deterministic: price, then
-# quantity, then description, customer and country, all ascending, nulls last.
-# The key is the hex MD5 of invoice, product, time text and line_seq, with no
-# separator; it is null when any part is null.
-STG_LINES_SQL = """
-WITH renamed AS (
-    SELECT
-        invoice_no,
-        stock_code,
-        trim(description) AS description,
-        quantity,
-        invoice_date,
-        CAST(invoice_date AS DATE) AS invoice_date_day,
-        unit_price,
-        customer_id,
-        country,
-        is_cancellation,
-        round(CAST(quantity AS DOUBLE) * unit_price * 100D, 0) / 100D AS line_amount,
-        CAST(row_number() OVER (
-            PARTITION BY invoice_no, stock_code, invoice_date
-            ORDER BY unit_price ASC NULLS LAST, quantity ASC NULLS LAST,
-                     trim(description) ASC NULLS LAST, customer_id ASC NULLS LAST,
-                     country ASC NULLS LAST
-        ) AS BIGINT) AS line_seq
-    FROM {source}
-)
-SELECT
-    *,
-    md5(concat(invoice_no, stock_code, date_format(invoice_date, 'yyyy-MM-dd HH:mm:ss'),
-               CAST(line_seq AS STRING))) AS order_line_id
-FROM renamed
-"""
-
-
-def stg_lines(landing: DataFrame) -> DataFrame:
-    """Staging rows of a landing DataFrame (``source_file`` dropped)."""
-    return landing.sparkSession.sql(STG_LINES_SQL, source=landing)
-
-
-def staging_view_sql(view_name: str, landing_table: str) -> str:
-    """``CREATE OR REPLACE VIEW`` statement publishing the staging model over a landing table."""
-    return f"CREATE OR REPLACE VIEW {view_name} AS " + STG_LINES_SQL.replace("{source}", landing_table)
 
+def with_line_seq(df: DataFrame) -> DataFrame:
+    """Add ``line_seq``: 1, 2, ... within each group of equal invoice, product and time."""
+    return df.withColumn("line_seq", F.expr(LINE_SEQ))
 
-def line_order() -> list:
-    """Order of lines within an (invoice, product, time) group."""
-    return [
-        F.col("unit_price").asc_nulls_last(),
-        F.col("quantity").asc_nulls_last(),
-        F.trim("description").asc_nulls_last(),
-        F.col("customer_id").asc_nulls_last(),
-        F.col("country").asc_nulls_last(),
-    ]
 
+def with_surrogate_key(df: DataFrame) -> DataFrame:
+    """Add ``order_line_id`` from invoice, product, time and ``line_seq``."""
+    return df.withColumn("order_line_id", F.expr(ORDER_LINE_ID))
 
-def with_line_seq(df: DataFrame) -> DataFrame:
-    """Add ``line_seq``: 1, 2, ... within each group of equal invoice, product and time.
 
-    The window is partitioned by all three columns, so every group is small
-    and the shuffle spreads evenly whatever the customer or product skew.
-    """
-    w = Window.partitionBy("invoice_no", "stock_code", "invoice_date").orderBy(*line_order())
-    return df.withColumn("line_seq", F.row_number().over(w).cast("long"))
+def stg_lines(landing: DataFrame) -> DataFrame:
+    """Staging rows of a landing DataFrame (``source_file`` dropped)."""
+    return with_line_seq(landing).select(*[F.expr(sql).alias(name) for name, sql in MODEL.items()])
 
 
-def with_surrogate_key(df: DataFrame) -> DataFrame:
-    """Add ``order_line_id`` from invoice, product, time and ``line_seq``."""
-    return df.withColumn("order_line_id", surrogate_key("invoice_no", "stock_code", "invoice_date", "line_seq"))
+def staging_view_sql(view_name: str, landing_table: str) -> str:
+    """The statement that publishes the model as a view, which follows a replaced landing table."""
+    columns = ", ".join(f"{sql} AS {name}" for name, sql in MODEL.items())
+    return (
+        f"CREATE OR REPLACE VIEW {view_name} AS "
+        f"SELECT {columns} FROM (SELECT *, {LINE_SEQ} AS line_seq FROM {landing_table})"
+    )

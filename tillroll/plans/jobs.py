@@ -212,6 +212,8 @@ def daily_run(
             listing = landing.list_landing_folder(spark, landing_root)
             raw = landing.read_landing_folder(spark, landing_root, listing)
             return full_refresh(warehouse, raw, listing)
+        except (QualityCheckFailed, landing.NoDataFilesError):
+            raise  # trying again would end the same way
         except Exception:
             attempt += 1
             if attempt > retries:

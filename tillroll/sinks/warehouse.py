@@ -46,6 +46,10 @@ class Warehouse:
     ) -> int:
         """Write ``df`` as a table (``replace``, ``append`` or ``fail`` if it exists); return rows written.
 
+        A replaced table keeps its rows until the new ones are written in full
+        to a folder of their own; if writing fails, the old table stands.  The
+        old folder is left to the storage's own clean-up.
+
         ``bucket_by`` = (n, columns) stores the table in n hash buckets of the
         columns, so that joins, aggregates and windows on exactly those
         columns read it without a shuffle.
@@ -54,13 +58,20 @@ class Warehouse:
             raise ValueError(f"mode must be one of {sorted(MODES)}, not {mode!r}")
         observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("n"))
-        writer = counted.write.format("parquet").mode(MODES[mode]).option("path", self.location(table))
+        target = f"{table}_{uuid.uuid4().hex[:8]}" if mode == "replace" else table
+        path = self.location(target)
+        if mode == "append" and self.exists(table):
+            path = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'").first()[1]
+        writer = counted.write.format("parquet").mode(MODES[mode]).option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
             n, columns = bucket_by
             writer = writer.bucketBy(n, *columns).sortBy(*columns)
-        writer.saveAsTable(self.name(table))
+        writer.saveAsTable(self.name(target))
+        if target != table:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(table)}")
         return int(observation.get["n"])
 
     def register(self, table: str, path: str, fmt: str = "parquet") -> None:

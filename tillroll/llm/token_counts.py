@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
                 frequencies = Counter(parts(text))
                 if len(sizes) > MAX_PARTS:
                     sizes.clear()
-                new = list(frequencies.keys() - sizes.keys())
+                new = [part for part in frequencies if part not in sizes]
                 found = processor.encode([p.decode() for p in new], num_threads=1)
                 # A part without anything in it is a lone space, which is one token.
                 sizes.update((p, len(ids) if p else 1) for p, ids in zip(new, found, strict=True))

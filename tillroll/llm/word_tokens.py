@@ -46,7 +46,7 @@ class WordTable:
         """The rows of the words in the table, adding words that are new; valid until the next call."""
         if len(self._index) > self._max_words:
             self._clear()
-        new = list(set(words) - self._index.keys())
+        new = [word for word in set(words) if word not in self._index]
         if new:
             self._add(new)
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))

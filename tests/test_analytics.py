@@ -213,3 +213,14 @@ def test_segments_cover_every_customer_once(spark, small_stg):
         means[r["segment"]].append(r["monetary"] or 0.0)
     ordered = [sum(v) / len(v) for _, v in sorted(means.items())]
     assert ordered == sorted(ordered, reverse=True)
+
+
+def test_forecast_leaves_out_an_unfinished_week(spark):
+    """Sales up to Tuesday 2021-11-16 forecast the same as sales up to the Sunday before."""
+    days = [("2021-11-01", 5), ("2021-11-08", 7), ("2021-11-14", 1), ("2021-11-16", 90)]
+    rows = spark.createDataFrame(days, "day string, quantity long").selectExpr(
+        "'1' invoice_no", "'48213A' stock_code", "quantity", "to_timestamp_ntz(day) invoice_date", "false is_cancellation"
+    )
+    until_sunday = rows.where("invoice_date < '2021-11-15'")
+    forecast = [sorted(map(tuple, segments.demand_forecast(r).collect())) for r in (rows, until_sunday)]
+    assert forecast[0] == forecast[1] and len(forecast[0]) == 4

@@ -20,8 +20,8 @@ merged file.  A run:
    disagree.
 
 A run stopped at any point leaves every file's rows wholly present or wholly
-absent; rerunning recomputes the plan for the files not yet committed and
-finishes the work, giving the same table as an uninterrupted run.
+absent.  The next run first finishes the stored plan from the rows staged for
+it, then looks for newer files, so the table is the same as without the stop.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,7 @@ class IncrementalLanding:
         self.root = root.rstrip("/")
         self.increments = f"{self.root}/increments"
         self.manifests = f"{self.root}/manifests"
+        self.staging = f"{self.root}/_staging"
 
     # -- reading -----------------------------------------------------------
     def _committed_keys(self) -> list[str]:
@@ -119,39 +120,67 @@ class IncrementalLanding:
         )
 
     # -- committing ----------------------------------------------------------
-    def merge(self, raw_lines: DataFrame, listing: DataFrame, max_files: int | None = None) -> MergeReport:
-        """Merge new files, committing each atomically in arrival order; stop after ``max_files``."""
+    def _plan(self, raw_lines: DataFrame, listing: DataFrame) -> str | None:
+        """Stage the rows of all new files and write down the plan; its name, or None without new files."""
         order = [r["file_path"] for r in self.new_files(raw_lines, listing).collect()]  # one row per new file
         if not order:
-            return MergeReport([], [], 0)
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex[:12]}"
+            return None
+        run_id = uuid.uuid4().hex[:12]
+        staging = f"{self.staging}/{run_id}"
         survivors = self.new_rows(raw_lines).withColumn(MERGE_KEY, F.sha1(F.col(LINEAGE)))
         # One task per file, so that each file's folder holds one Parquet file.
         survivors.repartition(MERGE_KEY).write.partitionBy(MERGE_KEY).parquet(staging)
-        staged = {n for n in fs.list_names(self.spark, staging) if n.startswith(MERGE_KEY + "=")}
         counts = {}
-        if staged:
+        if any(n.startswith(MERGE_KEY + "=") for n in fs.list_names(self.spark, staging)):
             per_file = self.spark.read.parquet(staging).groupBy(MERGE_KEY).agg(F.count(F.lit(1)).alias("n"))
             counts = {r[MERGE_KEY]: r["n"] for r in per_file.collect()}  # one row per new file
-        keys = {path: hashlib.sha1(path.encode("utf-8")).hexdigest() for path in order}
-        run_id = staging.rsplit("/", 1)[-1]
+        keys = [hashlib.sha1(path.encode("utf-8")).hexdigest() for path in order]
         manifest = "".join(
-            json.dumps({"file_path": p, "merge_id": k, "n_rows": int(counts.get(k, 0))}) + "\n" for p, k in keys.items()
+            json.dumps({"position": i, "file_path": path, "merge_id": key, "n_rows": int(counts.get(key, 0))}) + "\n"
+            for i, (path, key) in enumerate(zip(order, keys, strict=True))
         )
         fs.write_text(self.spark, f"{self.manifests}/{run_id}.json", manifest)
-        committed, added = [], 0
-        for path in order:
-            if max_files is not None and len(committed) >= max_files:
-                break
-            folder = f"{MERGE_KEY}={keys[path]}"
+        return run_id
+
+    def _open_files(self, run_id: str) -> list[Row]:
+        """What a stored plan has yet to commit, in order."""
+        schema = "position int, file_path string, merge_id string, n_rows bigint"
+        planned = self.spark.read.schema(schema).json(f"{self.manifests}/{run_id}.json").orderBy("position").collect()
+        committed = set(self._committed_keys())
+        return [f for f in planned if f.merge_id not in committed]
+
+    def merge(self, raw_lines: DataFrame, listing: DataFrame, max_files: int | None = None) -> MergeReport:
+        """Merge new files, committing each atomically in arrival order; stop after ``max_files``.
+
+        A plan that an earlier run left unfinished is carried out first, as it was written.
+        """
+        planned = {n.removesuffix(".json") for n in fs.list_names(self.spark, self.manifests)}
+        unfinished = sorted(planned.intersection(fs.list_names(self.spark, self.staging)))
+        report = MergeReport([], [], 0)
+        for run_id in unfinished:
+            self._commit(run_id, max_files, report)
+        if not report.pending and (run_id := self._plan(raw_lines, listing)):
+            self._commit(run_id, max_files, report)
+        return report
+
+    def _commit(self, run_id: str, max_files: int | None, report: MergeReport) -> None:
+        staging = f"{self.staging}/{run_id}"
+        staged = set(fs.list_names(self.spark, staging))
+        for file in self._open_files(run_id):
+            if max_files is not None and len(report.committed) >= max_files:
+                report.pending.append(file.file_path)
+                continue
+            folder = f"{MERGE_KEY}={file.merge_id}"
             if folder not in staged:
+                if file.n_rows:
+                    raise FileNotFoundError(f"{staging}/{folder}: the staged rows of {file.file_path} are gone")
                 fs.mkdirs(self.spark, f"{staging}/{folder}")  # nothing new in this file: commit an empty folder
-            fs.rename(self.spark, f"{staging}/{folder}", f"{self.increments}/{folder}")
-            committed.append(path)
-            added += int(counts.get(keys[path], 0))
-        if len(committed) == len(order):
-            fs.delete_tree(self.spark, staging)  # this run's own staging folder, now empty of data
-        return MergeReport(committed, order[len(committed):], added)
+            if not fs.rename(self.spark, f"{staging}/{folder}", f"{self.increments}/{folder}"):
+                raise OSError(f"could not commit {file.file_path}: renaming {staging}/{folder} was refused")
+            report.committed.append(file.file_path)
+            report.rows_added += file.n_rows
+        if not report.pending:
+            fs.delete_tree(self.spark, staging)  # the plan's own staging folder, now empty of data
 
 
 def incremental_load(spark: SparkSession, base: DataFrame, raw_lines: DataFrame, listing: DataFrame, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tillroll.llm.word_tokens import WordTable
+from tillroll.llm.word_tokens import WordTable, flat
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps of one recursion.  Its rows add up over the steps; a longer piece goes on in the next recursion.
@@ -130,7 +130,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairs(ranks)
-        table = WordTable(coder.encode, 200_000)
+        table = WordTable(lambda pieces: flat(coder.encode(pieces)), 200_000)
         split = regex.compile(pattern)
         for batch in batches:
             pending: list[tuple[int | None, np.ndarray]] = []

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillroll.llm.hashed_words import texts_of
-from tillroll.llm.word_tokens import WordTable
+from tillroll.llm.word_tokens import WordTable, flat
 
 END = 1
 #: Costs in padded tokens: a sequence of its own, and a document cut after a sentence or within one.
@@ -64,6 +64,29 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
     return cuts[::-1]
 
 
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes many words as one text, which costs less per word and starts no threads.
+
+    A zero byte between blanks marks the end of each word if the vocabulary has
+    a token for it.  Words that hold a zero byte themselves are encoded alone.
+    """
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    mark = ids_of("\0")
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        joined = b" \0 ".join(words) + b" \0"
+        if len(mark) != 1 or joined.count(b"\0") != len(words):
+            return flat([ids_of(word.decode()) for word in words])
+        ids = np.array(ids_of(joined.decode()), np.uint32)
+        ends = np.flatnonzero(ids == mark[0])
+        return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
+
+    return encode
+
+
 class _Stream:
     """Tokens waiting to be cut: whole or partial documents, in order."""
 
@@ -124,13 +147,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode(words: list[bytes]) -> list[list[int]]:
-            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [e.ids for e in found]
-
-        table = WordTable(encode)
+        table = WordTable(word_encoder(Tokenizer.from_str(definition)))
         stream = _Stream(capacity, TaskContext.get().partitionId() << 40)
         fields = [name for name, _ in (column.split() for column in SCHEMA.split(", "))]
 

@@ -7,14 +7,21 @@ bounded however many different words a corpus has.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
 
+def flat(ids: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after another, and how many each entry has."""
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
+
+
 class WordTable:
-    """``encode`` gives the ids of a list of words."""
+    """``encode`` gives the ids of a list of words, one after another, and how many each word has."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], max_words: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], max_words: int = 300_000) -> None:
         self._encode, self._max_words = encode, max_words
         self._clear()
 
@@ -30,16 +37,15 @@ class WordTable:
         return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, len(values)), values.dtype)])
 
     def _add(self, new: list[bytes]) -> None:
-        ids = self._encode(new)
+        ids, counts = self._encode(new)
         low, high = len(self._index), len(self._index) + len(new)
         self._index.update(zip(new, range(low, high), strict=True))
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        end = self._n_ids + int(counts.sum())
+        end = self._n_ids + len(ids)
         self.counts, self._first = self._room(self.counts, high), self._room(self._first, high)
         self._ids = self._room(self._ids, end)
         self.counts[low:high] = counts
         self._first[low:high] = self._n_ids + np.cumsum(counts) - counts
-        self._ids[self._n_ids : end] = np.fromiter((i for found in ids for i in found), np.uint32, int(counts.sum()))
+        self._ids[self._n_ids : end] = ids
         self._n_ids = end
 
     def codes(self, words: list[bytes]) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -125,3 +126,17 @@ def test_bucketed_landing_feeds_the_staging_window_without_a_shuffle(spark, smal
     plan = stg._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Exchange" not in plan
     assert stg.count() == loaded.n_rows_loaded
+
+
+@pytest.mark.parametrize(("error", "attempts"), [(OSError("unreachable"), 3), (QualityCheckFailed([]), 1)])
+def test_daily_run_repeats_only_errors_that_can_pass(monkeypatch, error, attempts):
+    calls = []
+
+    def failing(*_):
+        calls.append(1)
+        raise error
+
+    monkeypatch.setattr(jobs.landing, "list_landing_folder", failing)
+    with pytest.raises(type(error)):
+        jobs.daily_run(SimpleNamespace(spark=None), "2021-11-02", "file:///none", "none", retries=2)
+    assert len(calls) == attempts

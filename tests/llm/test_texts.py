@@ -160,7 +160,8 @@ def test_byte_pairs_match_the_library(docs, empty):
     import tiktoken
 
     path = _file("byte_bpe_multi_50k.tiktoken")
-    ranks = byte_pairs.read_ranks(path)
+    with open(path, "rb") as f:
+        ranks = byte_pairs.read_ranks(f.read())
     encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for i, row in _by_id(byte_pairs.encode_and_decode(docs, path)).items():
         ids = np.array(encoding.encode_ordinary(TEXTS[i] or ""), "<u4")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -24,6 +25,8 @@ from tillroll.llm.word_tokens import WordTable, flat
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps of one recursion.  Its rows add up over the steps; a longer piece goes on in the next recursion.
 STEPS = 24
+#: Bytes of the pieces that one recursion merges together, but for a single longer piece.
+SHARE = 1 << 18
 #: Tokens decoded at a time.
 DECODE = 1 << 20
 
@@ -73,14 +76,16 @@ class BytePairs:
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece; a piece that is itself a token is that token."""
         out = [[self._ranks[p]] if p in self._ranks else [] for p in pieces]
-        todo = [i for i, ids in enumerate(out) if not ids]
-        for low in range(0, len(todo), 4096):
-            part = todo[low : low + 4096]
-            sizes = [len(pieces[i]) for i in part]
+        # Pieces of like length take about as many steps.
+        todo = sorted((i for i, ids in enumerate(out) if not ids), key=lambda i: len(pieces[i]))
+        lengths = np.array([len(pieces[i]) for i in todo], np.int64)
+        shares = np.flatnonzero(np.diff(np.cumsum(lengths) // SHARE, prepend=-1)).tolist()
+        for low, high in zip(shares, [*shares[1:], len(todo)], strict=True):
+            part, sizes = todo[low:high], lengths[low:high]
             state = pa.table(
                 {
                     "piece": np.repeat(part, sizes),
-                    "position": np.concatenate([np.arange(n) for n in sizes]),
+                    "position": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
                     "token": self._bytes[np.frombuffer(b"".join(pieces[i] for i in part), np.uint8)],
                 }
             )
@@ -115,10 +120,16 @@ class BytePairs:
         return out
 
 
-def read_ranks(rank_file: str) -> dict[bytes, int]:
-    """Tokens and ranks from a file of base64 tokens."""
-    with open(rank_file, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+def read_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and ranks from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def _coder(lines: bytes) -> tuple[BytePairs, WordTable]:
+    """The database and piece table of a vocabulary, kept for the later tasks of the same Python process."""
+    coder = BytePairs(read_ranks(lines))
+    return coder, WordTable(lambda pieces: flat(coder.encode([p.encode() for p in pieces])), 200_000)
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
@@ -126,11 +137,11 @@ def encode_and_decode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -
 
     Ids are hashed as little-endian unsigned 32-bit numbers.
     """
-    ranks = read_ranks(rank_file)
+    with open(rank_file, "rb") as f:
+        lines = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairs(ranks)
-        table = WordTable(lambda pieces: flat(coder.encode(pieces)), 200_000)
+        coder, table = _coder(lines)
         split = regex.compile(pattern)
         for batch in batches:
             pending: list[tuple[int | None, np.ndarray]] = []
@@ -148,7 +159,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -
                 return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
             for low in range(0, len(texts), 256):
-                split_texts = [[p.encode() for p in split.findall(t or "")] for t in texts[low : low + 256]]
+                split_texts = [split.findall(t or "") for t in texts[low : low + 256]]
                 codes = table.codes([p for pieces in split_texts for p in pieces])
                 ends = np.cumsum([len(pieces) for pieces in split_texts])
                 for doc_id, own in zip(batch["doc_id"][low : low + 256].to_pylist(), np.split(codes, ends[:-1]), strict=True):

@@ -14,8 +14,9 @@ A null text is empty: it consists of the end token alone.
 from __future__ import annotations
 
 import zlib
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,13 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
     ``positions`` rise from 0 in steps of at most ``capacity``.
     """
     cost, back = [0] * len(positions), [0] * len(positions)
-    at = {p: i for i, p in enumerate(positions)}
-    short = [1 << k for k in range(capacity.bit_length()) if 1 << k < capacity and 1 << k > PER_SEQUENCE]
+    places = np.array(positions)
+    exact = defaultdict(list)  # per cut, the earlier cuts at a distance that needs no padding
+    for length in (1 << k for k in range(capacity.bit_length()) if PER_SEQUENCE < 1 << k < capacity):
+        at = np.searchsorted(places, places - length)
+        hits = np.flatnonzero(places[at] == places - length)
+        for j, i in zip(hits.tolist(), at[hits].tolist(), strict=True):
+            exact[j].append(i)
     reach: deque[int] = deque()  # cuts within reach, their cost + position rising
     for j in range(1, len(positions)):
         here = positions[j]
@@ -53,9 +59,8 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
             reach.popleft()
         best = reach[0]
         least = cost[best] + positions[best] + capacity - here
-        for length in short:
-            i = at.get(here - length)
-            if i is not None and cost[i] < least:
+        for i in exact.get(j, ()):
+            if cost[i] < least:
                 best, least = i, cost[i]
         cost[j], back[j] = least + PER_SEQUENCE + penalties[j], best
     cuts = [len(positions) - 1]
@@ -87,6 +92,12 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarr
     return encode
 
 
+@lru_cache(maxsize=1)
+def _word_table(definition: str) -> WordTable:
+    """The table of a tokenizer, kept for the later tasks of the same Python process."""
+    return WordTable(word_encoder(Tokenizer.from_str(definition)), flag=lambda word: word[-1] in b".!?")
+
+
 class _Stream:
     """Tokens waiting to be cut: whole or partial documents, in order."""
 
@@ -147,7 +158,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(word_encoder(Tokenizer.from_str(definition)))
+        table = _word_table(definition)
         stream = _Stream(capacity, TaskContext.get().partitionId() << 40)
         fields = [name for name, _ in (column.split() for column in SCHEMA.split(", "))]
 
@@ -161,8 +172,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
                 # The tokenizer drops white space and never joins what it separates.
                 words = text.split()
                 codes = table.codes(words)
-                stops = np.fromiter((w[-1] in b".!?" for w in words), bool, len(words))
-                ends = np.cumsum(table.counts[codes])[stops]
+                ends = np.cumsum(table.counts[codes])[table.flags[codes]]
                 stream.add(doc_id, np.append(table.ids(codes), np.uint32(END)), ends)
                 if stream.size >= 128 * capacity:
                     yield batch_of(stream.cut(last=False))

@@ -1,13 +1,13 @@
 """Token ids of words, looked up in a table that encodes each different word once.
 
-Each task keeps its own table and empties it when it is full, so memory is
-bounded however many different words a corpus has.
+A table is emptied when it is full, so memory is bounded however many different
+words a corpus has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -18,44 +18,67 @@ def flat(ids: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes | str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordTable:
-    """``encode`` gives the ids of a list of words, one after another, and how many each word has."""
+    """``encode`` gives the ids of a list of words, one after another, and how many each word has.
+
+    ``flags`` holds what ``flag`` says of each word.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], max_words: int = 300_000) -> None:
-        self._encode, self._max_words = encode, max_words
+    def __init__(
+        self,
+        encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
+        max_words: int = 300_000,
+        flag: Callable[[bytes | str], bool] = bool,
+    ) -> None:
+        self._encode, self._max_words, self._flag = encode, max_words, flag
         self._clear()
 
     def _clear(self) -> None:
-        self._index: dict[bytes, int] = {}
+        self._index = _Numbers()
         self._n_ids = 0
         self._ids = np.zeros(1 << 16, np.uint32)
         self.counts, self._first = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+        self.flags = np.zeros(1 << 14, bool)
 
     @staticmethod
     def _room(values: np.ndarray, n: int) -> np.ndarray:
         """``values`` with space for ``n`` entries; doubling keeps the copying in proportion."""
         return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, len(values)), values.dtype)])
 
-    def _add(self, new: list[bytes]) -> None:
+    def _add(self, new: list) -> None:
+        """Fills the rows of the words numbered last."""
         ids, counts = self._encode(new)
-        low, high = len(self._index), len(self._index) + len(new)
-        self._index.update(zip(new, range(low, high), strict=True))
+        low, high = len(self._index) - len(new), len(self._index)
         end = self._n_ids + len(ids)
         self.counts, self._first = self._room(self.counts, high), self._room(self._first, high)
-        self._ids = self._room(self._ids, end)
+        self.flags, self._ids = self._room(self.flags, high), self._room(self._ids, end)
         self.counts[low:high] = counts
+        self.flags[low:high] = np.fromiter(map(self._flag, new), bool, len(new))
         self._first[low:high] = self._n_ids + np.cumsum(counts) - counts
         self._ids[self._n_ids : end] = ids
         self._n_ids = end
 
-    def codes(self, words: list[bytes]) -> np.ndarray:
+    def codes(self, words: list) -> np.ndarray:
         """The rows of the words in the table, adding words that are new; valid until the next call."""
         if len(self._index) > self._max_words:
             self._clear()
-        new = [word for word in set(words) if word not in self._index]
-        if new:
-            self._add(new)
-        return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        known = len(self._index)
+        codes = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        if len(self._index) > known:
+            try:
+                self._add(list(islice(reversed(self._index), len(self._index) - known))[::-1])
+            except BaseException:
+                self._clear()
+                raise
+        return codes
 
     def ids(self, codes: np.ndarray) -> np.ndarray:
         """The ids of all these words, one after another."""

@@ -101,6 +101,28 @@ def test_near_copies_around_one_text_are_found_without_all_pairs(spark):
     assert {r.component_id for r in found.collect()} == {100}
 
 
+@pytest.mark.parametrize("pivot_rounds", [0, 2])
+def test_near_copies_agree_with_comparing_all_pairs(spark, pivot_rounds):
+    draw = np.random.default_rng(7)
+    texts = []
+    for i in range(120):  # copies of one text with 0 to 20 words changed or added, around the limit of similarity
+        words = [f"w{k}" for k in range(100)]
+        for k in draw.integers(0, 100, draw.integers(0, 21)):
+            words[k] = f"v{draw.integers(0, 40)}"
+        texts.append(" ".join(words + [f"u{i % 9}"] * (i % 3)))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < len(label)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(frame, width=2, pivot_rounds=pivot_rounds)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
+
+
 def test_personal_data(docs, empty):
     found = _by_id(personal_data.find_personal_data(docs))
     row = found[13]

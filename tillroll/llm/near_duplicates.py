@@ -136,10 +136,11 @@ def _could_match(n: Column, m: Column, percent: int) -> Column:
     return (100 * F.least(n, m)) >= (percent * F.greatest(n, m))
 
 
-def _across(members: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
+def _across(members: DataFrame, others: DataFrame, key: str, percent: int, also: Column | None = None) -> DataFrame:
     """Pairs ``src, dst`` that share ``key`` and lie in different components, each once."""
     others = others.toDF(*[c if c == key else f"{c}_b" for c in others.columns])
     apart = (F.col("label") != F.col("label_b")) & _could_match(F.col("n"), F.col("n_b"), percent)
+    apart = apart if also is None else apart & also
     ends = F.least("node", "node_b").alias("src"), F.greatest("node", "node_b").alias("dst")
     return members.join(others, key).where(apart).select(*ends).distinct()
 
@@ -150,16 +151,37 @@ def _rarest_shingles(open_nodes: DataFrame, sets: DataFrame, percent: int) -> Da
     A link leaves out fewer than ``n - percent * n / 100 + 1`` of a document's
     shingles.  So the first that many in a common order, rarest first, meet
     those of the other document.  Shingles that no other document has match
-    nothing; only their number counts.
+    nothing; they come first and count in each shingle's ``place``.
     """
     held = sets.join(open_nodes, "node").select("node", "label", "n", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     ranked = held.join(common, "shingle").groupBy("node", "label", "n").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
     )
+    alone = F.col("n") - F.size("shared")
     left_out = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    first = F.greatest(left_out - (F.col("n") - F.size("shared")), F.lit(0)).cast("int")
-    return ranked.select("node", "label", "n", F.explode(F.slice(F.col("shared")["shingle"], F.lit(1), first)).alias("shingle"))
+    first = F.greatest(left_out - alone, F.lit(0)).cast("int")
+    prefix = F.posexplode(F.slice(F.col("shared")["shingle"], F.lit(1), first)).alias("earlier", "shingle")
+    return ranked.select("node", "label", "n", alone.alias("alone"), prefix).select(
+        "node", "label", "n", "shingle", (F.col("alone") + F.col("earlier")).alias("place")
+    )
+
+
+def _sharing_rare(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``src, dst`` in different components whose rare shingles leave room for a link.
+
+    At the first shingle that two documents share, all that they have in common
+    is still to come.  So a pair is worth comparing only if, at some shared
+    shingle, both have as many left as a link needs.  One side of a pair is
+    always outside the shingle's most frequent component, so the members of a
+    large component do not meet each other.
+    """
+    counted = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("members"))
+    main = counted.groupBy("shingle").agg(F.max_by("label", F.struct("members", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
+    mixed = rare.join(main.where("labels > 1").select("shingle", "main"), "shingle")
+    left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+    enough = (100 + percent) * left >= percent * (F.col("n") + F.col("n_b"))
+    return _across(mixed.where("label <> main").drop("main"), mixed.drop("main"), "shingle", percent, enough)
 
 
 def near_duplicates(
@@ -205,7 +227,7 @@ def near_duplicates(
             pairs = _across(members_open.select("bucket", "label", "node", "n"), pivots, "bucket", percent)
         else:
             rare = stored(_rarest_shingles(members_open.select("node", "label", "n").distinct(), sets, percent), "rare-shingles")
-            pairs = _across(rare, rare, "shingle", percent)
+            pairs = _sharing_rare(rare, percent)
         found = _links(pairs, sets, percent)
         links = stored(links.unionByName(found), "links")
         labels = connected_components(nodes, links).withColumnRenamed("group_id", "label")

@@ -66,7 +66,7 @@ def validate_headers(listing: DataFrame, expected: list[str] = SOURCE_COLUMNS) -
     """One verdict per data file: its number of header names and whether they are exactly the expected list."""
     names = header_names("header")
     expected_names = F.array(*[F.lit(c) for c in expected])
-    return list_raw_files(listing).join(listing.select("file_path", "header"), "file_path").select(
+    return listing.where(is_data_file("file_path")).select(
         "file_path",
         F.when(F.col("header").isNull(), F.lit(0)).otherwise(F.size(names)).cast("long").alias("n_columns"),
         F.coalesce(names == expected_names, F.lit(False)).alias("is_valid"),

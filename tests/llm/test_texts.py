@@ -80,6 +80,20 @@ def test_exact_copies(docs, empty):
     assert exact_duplicates.find_copies(empty).count() == 0
 
 
+def test_copies_are_dropped_row_by_row(spark):
+    rows = [(None, "alone"), (None, "copy"), (7, "copy"), (1, "a"), (1, "b"), (2, "b")]
+    kept = exact_duplicates.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "alone"), (7, "copy"), (1, "a"), (2, "b")}
+
+
+def test_near_copies_are_dropped_row_by_row(spark):
+    """Document 5 has a text of its own and a near copy of document 3's."""
+    alone = " ".join(f"other{i}" for i in range(300))
+    rows = [(5, alone), (5, LONG.replace("word150", "new")), (3, LONG), (None, LONG)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(5, alone), (3, LONG), (None, LONG)}
+
+
 def test_buckets_split_until_they_fit():
     assert exact_duplicates.split_buckets(np.array([5, 5, 0, 1]), 6) == [(0, 1), (1, 2), (2, 4)]
 

@@ -8,9 +8,10 @@ one link each.  The links are written to the shared folder in key order, and
 documents look up theirs.
 
 Texts are equal when they agree after lower-casing A-Z.  A null text counts as
-empty.  Rows that share one ``doc_id`` are one document: they stay or go
-together.  A row without an id never outranks one with an id, and a group in
-which no row has an id stays whole.
+empty.  Each row stays or goes by its own text, whatever other rows bear its
+``doc_id``; rows equal in id and text stay or go together.  A row without an id
+never outranks one with an id, and a group in which no row has an id stays
+whole.
 """
 
 from __future__ import annotations
@@ -61,15 +62,23 @@ def directory(entries: DataFrame, bucket_bytes: int) -> DataFrame:
     return entries.sparkSession.createDataFrame(rows, "slot int, bucket int")
 
 
+def _normal(text: Column) -> Column:
+    """What two equal texts have in common, byte for byte."""
+    return lower_ascii(F.coalesce(text, F.lit("")))
+
+
+def _digest(normal: Column) -> Column:
+    return F.sha2(normal.cast("binary"), 256)
+
+
 def find_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     """Per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     ``keep_id`` is the largest id among the rows with an equal text, the one
     that stays.
     """
-    normal = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
-    keyed = docs.select("doc_id", normal.alias("normal")).withColumn("key", F.xxhash64("normal"))
-    digest = F.sha2(F.col("normal").cast("binary"), 256).alias("text_sha256")
+    keyed = docs.select("doc_id", _normal(F.col("text")).alias("normal")).withColumn("key", F.xxhash64("normal"))
+    digest = _digest(F.col("normal")).alias("text_sha256")
     entries = stored(
         keyed.select("doc_id", "key", digest, F.octet_length("normal").cast("long").alias("n_bytes")), "copy-entries"
     )
@@ -89,5 +98,7 @@ def find_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
 
 def drop_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns unchanged."""
-    dropped = find_copies(docs, bucket_bytes).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    dropped = find_copies(docs, bucket_bytes).where(~F.col("kept")).select("doc_id", "text_sha256")
+    rows = docs.select(F.struct("*").alias("row"), _digest(_normal(F.col("text"))).alias("digest"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    return rows.join(dropped, same, "left_anti").select("row.*")

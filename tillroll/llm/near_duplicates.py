@@ -18,8 +18,9 @@ With ``rows`` coordinates in each of ``bands`` bands, a pair of similarity s
 escapes with probability (1 - s^rows)^bands: under 2 in 10 million at 0.8 for
 the defaults.
 
-A null or blank text has no shingles and is linked with nothing.  Rows sharing
-one ``doc_id`` are one document, rows without one are left out of the result.
+A null or blank text has no shingles and is linked with nothing.  Each row is
+judged by its own text, also where several rows bear one ``doc_id``.  Rows
+without an id are left out of the result.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def _sketches(width: int, bands: int, rows: int):
-    """Per document: id, number of shingles, digest of the set, and one hash per band."""
+    """Per row: id, key of the text, number of shingles, digest of the set, and one hash per band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -86,11 +87,12 @@ def _sketches(width: int, bands: int, rows: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
+                    batch["text_key"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digests, pa.string()),
                     pa.array([next(bands_of) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "bands"],
+                names=["doc_id", "text_key", "n_shingles", "digest", "bands"],
             )
 
     return run
@@ -102,7 +104,7 @@ def _full_sets(width: int):
         for batch in batches:
             sets = [shingles(hasher.words(t), width).view(np.int64) for t in texts_of(batch["text"])]
             lists = pa.array(sets, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["node"], lists], names=["node", "shingles"])
 
     return run
 
@@ -184,23 +186,26 @@ def _sharing_rare(rare: DataFrame, percent: int) -> DataFrame:
     return _across(mixed.where("label <> main").drop("main"), mixed.drop("main"), "shingle", percent, enough)
 
 
-def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, pivot_rounds: int = 2
-) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, component_id, kept``.
+def _text_key() -> Column:
+    """Tells the texts of one ``doc_id`` apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    ``component_id`` is the smallest id reachable through links; the document
-    bearing it is the one kept.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    schema = "doc_id long, n_shingles long, digest string, bands array<long>"
+
+def _judged(docs: DataFrame, width: int, percent: int, bands: int, rows: int, pivot_rounds: int) -> DataFrame:
+    """Per row with an id: ``doc_id, text_key, n_shingles, component_id``."""
+    texts = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), "text").where("doc_id is not null")
+    schema = "doc_id long, text_key long, n_shingles long, digest string, bands array<long>"
     sketches = stored(texts.mapInArrow(_sketches(width, bands, rows), schema), "sketches")
-    # Equal sets are one class, named by its smallest id.
+    # Equal sets are one class with a number of its own, since one id can have several texts.
     full = sketches.where("n_shingles > 0")
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
     classes = stored(
-        full.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")), "shingle-classes"
+        full.groupBy("digest")
+        .agg(first, F.max("n_shingles").alias("n"))
+        .select("digest", "first.*", "n", F.monotonically_increasing_id().alias("node")),
+        "shingle-classes",
     )
-    banded = full.join(classes.select("node", "n"), F.col("doc_id") == F.col("node")).select(
+    banded = full.join(classes.select("doc_id", "text_key", "node", "n"), ["doc_id", "text_key"]).select(
         "node", "n", F.explode("bands").alias("bucket")
     )
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -208,8 +213,8 @@ def near_duplicates(
     # A document that meets many others is likely the one that they are copies of: the best pivot.
     central = met.groupBy("node").agg(F.sum("members").alias("meets"))
     members = stored(met.select("bucket", "node", "n").join(central, "node").distinct(), "band-members")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    candidates = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = classes.join(members.select("node").distinct(), "node").select("doc_id", "text_key", "node")
+    candidates = texts.join(wanted, ["doc_id", "text_key"]).select("node", "text").dropDuplicates(["node"])
     sets = stored(candidates.mapInArrow(_full_sets(width), "node long, shingles array<long>"), "shingle-sets")
     nodes = sets.select("node")
     links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).where("false")
@@ -231,15 +236,29 @@ def near_duplicates(
         found = _links(pairs, sets, percent)
         links = stored(links.unionByName(found), "links")
         labels = connected_components(nodes, links).withColumnRenamed("group_id", "label")
-    named = classes.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
-    result = sketches.join(named, "digest", "left")
+    placed = classes.join(labels, "node", "left").select("digest", "doc_id", F.coalesce("label", "node").alias("label"))
+    smallest = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    named = placed.join(smallest, "label").select("digest", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id")
-    )
+    return sketches.join(named, "digest", "left").select("doc_id", "text_key", "n_shingles", component.alias("component_id"))
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, pivot_rounds: int = 2
+) -> DataFrame:
+    """Per row with an id: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest id reachable through links; the document
+    bearing it is the one kept.
+    """
+    found = _judged(docs, width, percent, bands, rows, pivot_rounds).drop("text_key")
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose document is kept, and those without an id, with their columns unchanged."""
-    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    found = _judged(docs, width, percent, BANDS, ROWS, 2)
+    dropped = found.where("doc_id <> component_id").select("doc_id", "text_key")
+    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("key"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    return rows.join(dropped, same, "left_anti").select("row.*")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import random
+import string
+import uuid
 import zlib
 from collections import Counter
 
@@ -149,6 +153,33 @@ def test_personal_data(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_keys_of_forms_outside_the_examples_are_found():
+    """Keys and sentences are drawn at random for this test; none opens anything."""
+    draw = random.Random(11)
+    plain = string.ascii_letters + string.digits
+    some = lambda n, chars=plain: "".join(draw.choices(chars, k=n))
+    forms = [
+        lambda: str(uuid.UUID(int=draw.getrandbits(128))),
+        lambda: f"pk_test_{some(24)}",
+        lambda: f"github_pat_{some(22)}_{some(59)}",
+        lambda: f"xoxb-{some(12, string.digits)}-{some(12, string.digits)}-{some(24)}",
+        lambda: f"SG.{some(22)}.{some(43, plain + '-_')}",
+        lambda: f"AIza{some(35, plain + '-_')}",
+        lambda: base64.b64encode(draw.randbytes(32)).decode(),
+    ]
+    places = ["the new credential is {} since Monday", "{}", "api_key={}", '{{"key":"{}"}}', "Please rotate {}, it leaked."]
+    held_out = [(form(), place) for form in forms for place in places for _ in range(20)]
+    found = personal_data.find_spans([place.format(key) for key, place in held_out], personal_data.default_model())
+    hits = sum(key not in personal_data.redacted(p.format(key), spans) for (key, p), (_, spans) in zip(held_out, found))
+    assert hits >= 0.97 * len(held_out)
+    ordinary = [
+        "see https://www.example.com/news/2021/05/17/some-article-12345 now",
+        "at 2024-05-17T10:30:00Z we met",
+        "open src/main/java/com/x1/Abc2Test.java or IMG_20240517_103000.jpg",
+    ]
+    assert all(not spans for _, spans in personal_data.find_spans(ordinary, personal_data.default_model()))
+
+
 def test_quality_statistics_and_rules(docs, empty, spark):
     found = {r.document.doc_id: r for r in quality_rules.judge(docs, []).collect()}
     assert (found[16].n_words, found[16].n_repeat_words, found[16].kept) == (11, 10, False)

@@ -133,7 +133,10 @@ def model_spans(texts: list[str], model: sequence_labels.ChainField) -> list[lis
                 j = i + 1
                 while j < len(tags) and tags[j] == tags[i]:
                     j += 1
-                if tags[i]:
+                words = runs[k][i:j] if model.tags[tags[i]] == "secret" else []
+                found = [(m.start() + a, m.start() + b, "secret") for m in words for a, b in sequence_labels.keys(m[0])]
+                out[owners[k]] += found
+                if tags[i] and not found:
                     start, end = runs[k][i].start(), runs[k][j - 1].end()
                     piece = texts[owners[k]][start:end]
                     inner = re.search(r"[A-Za-z0-9(](?:.*[A-Za-z0-9])?", piece.rpartition('="')[2], re.S)

@@ -8,19 +8,49 @@ from dataclasses import dataclass
 import numpy as np
 
 _RUNS = ((re.compile(r"[a-z]+"), "x"), (re.compile(r"[A-Z]+"), "X"), (re.compile(r"[^\x00-\x7F]+"), "u"))
+#: Letters and digits with the marks that keys have between them, and base64 padding.
+_KEY = re.compile(r"[A-Za-z0-9_./+~-]++(?:={1,2}(?![A-Za-z0-9=]))?")
+_UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+#: Where letters, digits and cases take turns inside a part; a capital at its start does not count.
+_TURN = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[A-Z][A-Z])[a-z]")
+KEY_LENGTH = 15
 N_FEATURES = 5
 #: What a feature that no example has adds to ordinary text: forms never seen are not marked.
 UNSEEN = 1.5
 
 
+def _looks_random(part: str) -> bool:
+    if len(part) < KEY_LENGTH or not re.search("[0-9]", part) or not re.search("[A-Za-z]", part):
+        return False
+    if part.isalnum() or _UUID.fullmatch(part):
+        return True
+    # Names, dates, paths and addresses with such marks rarely change between letters and digits.
+    return not part.startswith("//") and len(_TURN.findall(part)) >= max(4, 0.1 * len(part))
+
+
+def keys(word: str) -> list[tuple[int, int]]:
+    """Start and end of every part of ``word`` that looks like a key, without quotes, names and full stops around it."""
+    if len(word) < KEY_LENGTH:
+        return []
+    found = []
+    for m in _KEY.finditer(word):
+        part = m[0].strip(".")
+        if _looks_random(part):
+            start = m.start() + m[0].index(part)
+            found.append((start, start + len(part)))
+    return found
+
+
 def shape(word: str) -> str:
     """The form of a word: letters collapse, digits keep their number up to five, long mixtures are one form."""
     core = word.rpartition('="')[2].strip("\"'.,;:!?#*$%&|<>=()")
-    if len(core) >= 15 and core.isalnum() and not core.isalpha() and not core.isdigit():
+    if len(core) >= KEY_LENGTH and core.isalnum() and not core.isalpha() and not core.isdigit():
         starts_coded = core[:2].isupper() and core[2:4].isdigit()
         return "CODED" if starts_coded else "MIXED"
+    if keys(word):
+        return "MIXED"
     for pattern, mark in _RUNS:
-        word = pattern.sub(mark, word[:40])
+        word = pattern.sub(mark, word)
     return re.sub(r"\d", "d", re.sub(r"\d{6,}", "ddddd", word))
 
 

@@ -180,6 +180,25 @@ def test_keys_of_forms_outside_the_examples_are_found():
     assert all(not spans for _, spans in personal_data.find_spans(ordinary, personal_data.default_model()))
 
 
+def test_long_lines_of_numbers_are_labelled_in_bounded_batches(monkeypatch):
+    """The id numbers are made up."""
+    model, sizes = personal_data.default_model(), []
+    decode = type(model).decode
+
+    def watched(self, sequences):
+        sizes.append(len(sequences) * max(map(len, sequences), default=0))
+        return decode(self, sequences)
+
+    monkeypatch.setattr(type(model), "decode", watched)
+    words = [f"ssn 321-54-{1000 + i} and" if i % 7 == 0 else "12" for i in range(9000)]
+    spans, *short = personal_data.model_spans([" ".join(words), *["ssn 321-54-9876 and"] * 3000], model)
+    assert len([s for s in spans if s[2] == "id_number"]) == len(range(0, 9000, 7))
+    assert short == [[(4, 15, "id_number")]] * 3000
+    assert max(sizes) <= personal_data.PADDED
+    spans = personal_data.model_spans([" ".join(["321-54-9876"] * 5000)], model)[0]
+    assert sum(end - start + 1 for start, end, _ in spans) == 5000 * 12
+
+
 def test_quality_statistics_and_rules(docs, empty, spark):
     found = {r.document.doc_id: r for r in quality_rules.judge(docs, []).collect()}
     assert (found[16].n_words, found[16].n_repeat_words, found[16].kept) == (11, 10, False)

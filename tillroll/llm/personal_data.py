@@ -35,6 +35,10 @@ _WORD = re.compile(r"[^ \t-\r]+")
 _DIGIT = re.compile(r"[0-9]")
 _MARK = re.compile(r"\[(\w+):([^\]]+)\]")
 CONTEXT = 2
+#: A run of more words is labelled in blocks that share twice MARGIN words, so that each word has its surroundings.
+BLOCK, MARGIN = 1024, 32
+#: Words held for labelling at a time, and words labelled together, with those that pad short runs.
+HELD, PADDED = 1 << 17, 1 << 14
 
 
 def luhn(digits: str) -> bool:
@@ -94,57 +98,95 @@ def default_model() -> sequence_labels.ChainField:
     return sequence_labels.train([labelled_words(line) for line in EXAMPLES])
 
 
-def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """Runs of words around words with a digit."""
+def _stretches(text: str) -> Iterator[tuple[list[re.Match], int, int]]:
+    """Runs of words around words with a digit, and from where to where in the text each run decides."""
     position = 0
     while found := _DIGIT.search(text, position):
         start = text.rfind("\n", position, found.start()) + 1 or position
         end = text.find("\n", found.start())
         end = len(text) if end < 0 else end
-        run, since = [], CONTEXT + 1
+        run, since, low = [], CONTEXT + 1, start
         for m in _WORD.finditer(text, start, end):
             run.append(m)
             since = 0 if _DIGIT.search(m[0]) else since + 1
             if since == CONTEXT and len(run) > CONTEXT:
-                yield run
+                yield run, low, end
                 run = run[-CONTEXT:]
-                since = CONTEXT + 1
+                since, low = CONTEXT + 1, start
             elif since > CONTEXT:
                 run = run[-CONTEXT:]
+            elif len(run) == BLOCK:
+                border = run[-MARGIN].start()
+                yield run, low, border
+                run, low = run[-2 * MARGIN :], border
         if since < CONTEXT:
-            yield run
+            yield run, low, end
         position = end
 
 
+def _label_spans(text: str, run: list[re.Match], tags: list[str]) -> Iterator[Span]:
+    """Neighbouring words with one tag, without the punctuation around them; of secrets, each key."""
+    i = 0
+    while i < len(tags):
+        j = i + 1
+        while j < len(tags) and tags[j] == tags[i]:
+            j += 1
+        words = run[i:j] if tags[i] == "secret" else []
+        found = [(m.start() + a, m.start() + b, "secret") for m in words for a, b in sequence_labels.keys(m[0])]
+        yield from found
+        if tags[i] and not found:
+            end = run[j - 1].end()
+            piece = text[run[i].start() : end].rpartition('="')[2]
+            inner = re.search(r"[A-Za-z0-9(](?:.*[A-Za-z0-9])?", piece, re.S)
+            if inner and _DIGIT.search(inner[0]):
+                start = end - len(piece) + inner.start()
+                yield start, start + len(inner[0]), tags[i]
+        i = j
+
+
+def _batches(runs: list[tuple]) -> Iterator[list[tuple]]:
+    """The runs by length, in parts of at most PADDED words when all are as long as the longest."""
+    part: list[tuple] = []
+    for item in sorted(runs, key=lambda item: len(item[1])):
+        if part and (len(part) + 1) * len(item[1]) > PADDED:
+            yield part
+            part = []
+        part.append(item)
+    if part:
+        yield part
+
+
+def _joined(spans: set[Span]) -> list[Span]:
+    """The spans in order; what two blocks found of one span is one again."""
+    out: list[Span] = []
+    for start, end, kind in sorted(spans):
+        if out and start < out[-1][1] and kind == out[-1][2]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]), kind)
+        else:
+            out.append((start, end, kind))
+    return out
+
+
 def model_spans(texts: list[str], model: sequence_labels.ChainField) -> list[list[Span]]:
-    """Per text: runs of words with one tag, without the punctuation around them."""
-    owners, runs = [], []
+    """Per text: the spans that the model labels."""
+    out: list[set[Span]] = [set() for _ in texts]
+
+    def label(runs: list[tuple]) -> None:
+        for part in _batches(runs):
+            for (i, run, low, high), tags in zip(part, model.decode([[m[0] for m in x[1]] for x in part]), strict=True):
+                spans = _label_spans(texts[i], run, [model.tags[t] for t in tags])
+                out[i].update(s for s in spans if s[0] < high and low < s[1])
+
+    held, n_words = [], 0
     for i, text in enumerate(texts):
-        for run in _stretches(text):
-            owners.append(i)
-            runs.append(run)
-    out: list[list[Span]] = [[] for _ in texts]
-    order = sorted(range(len(runs)), key=lambda k: len(runs[k]))
-    for low in range(0, len(order), 2048):
-        part = order[low : low + 2048]
-        for k, tags in zip(part, model.decode([[m[0] for m in runs[k]] for k in part]), strict=True):
-            i = 0
-            while i < len(tags):
-                j = i + 1
-                while j < len(tags) and tags[j] == tags[i]:
-                    j += 1
-                words = runs[k][i:j] if model.tags[tags[i]] == "secret" else []
-                found = [(m.start() + a, m.start() + b, "secret") for m in words for a, b in sequence_labels.keys(m[0])]
-                out[owners[k]] += found
-                if tags[i] and not found:
-                    start, end = runs[k][i].start(), runs[k][j - 1].end()
-                    piece = texts[owners[k]][start:end]
-                    inner = re.search(r"[A-Za-z0-9(](?:.*[A-Za-z0-9])?", piece.rpartition('="')[2], re.S)
-                    if inner and _DIGIT.search(inner[0]):
-                        start = end - len(piece.rpartition('="')[2]) + inner.start()
-                        out[owners[k]].append((start, start + len(inner[0]), model.tags[tags[i]]))
-                i = j
-    return [sorted(set(spans)) for spans in out]
+        for run, low, high in _stretches(text):
+            held.append((i, run, low, high))
+            n_words += len(run)
+            if n_words >= HELD:
+                label(held)
+                held, n_words = [], 0
+    label(held)
+    return [_joined(spans) for spans in out]
 
 
 def find_spans(texts: list[str], model: sequence_labels.ChainField) -> list[tuple[list[Span], list[Span]]]:

@@ -304,3 +304,17 @@ def test_licences(docs, empty):
     assert found[14].licences == ["MIT"] and found[14].matches[0].line == 0
     assert all(r.licences == [] for i, r in found.items() if i != 14)
     assert licences.find_licences(empty).count() == 0
+
+
+def test_licences_in_full_wrapped_and_embedded(spark):
+    mit, bsd = licences.TEXTS["MIT"][0], licences.TEXTS["BSD-3-Clause"][0]
+    texts = {
+        ("MIT",): f"A tool\n\nCopyright 2020 Ann\n\n{mit}\nThe end.",
+        ("BSD-3-Clause",): bsd.replace(" ", "\n"),
+        ("Apache-2.0",): "All of this is licensed\nunder the Apache\nLicense, Version 2.0, as we said before.",
+        ("GPL-3.0", "MIT"): f"This project is licensed under the MIT License.\n\n{licences.TEXTS['GPL-3.0'][0]}",
+        (): "It was done under the terms of the contract, and released under the MIT flag. A license is needed.",
+    }
+    found = _by_id(licences.find_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")))
+    assert [tuple(found[i].licences) for i in range(len(texts))] == list(texts)
+    assert [m.line for m in found[0].matches] == [5] and [m.line for m in found[2].matches] == [0]

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    alignment,
     byte_pairs,
     exact_duplicates,
+    infilling,
     licences,
+    mixing,
     near_duplicates,
     packing,
     personal_data,
@@ -95,3 +98,34 @@ def quality_scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named in every document."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the text put back together."""
+    moved = infilling.move_middles(read_table(spark, data_dir, "documents"))
+    back = infilling.restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    aligned = alignment.align_vocabularies(
+        read_table(spark, data_dir, "documents"),
+        tokenizer_path("byte_bpe_50k.json"),
+        tokenizer_path("piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", *alignment.FIGURES, digest.alias("groups_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mixing.taken_per_document(mixing.mix_sources(read_table(spark, data_dir, "documents")))

@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +52,12 @@ def _byte_level() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting makes use of parts that are sorted already."""
+    values = np.sort(values, kind="stable")
+    return values[np.flatnonzero(np.diff(values, prepend=values[:1] - 1))]
+
+
 class Aligner:
     """Links between a byte-level vocabulary (A) and a sentencepiece vocabulary (B)."""
 
@@ -82,7 +87,7 @@ class Aligner:
             return None
         a_ends, b_ends = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
         # Between two neighbouring ends lies one A token and one B token, and no pair of tokens shares two such ranges.
-        ends = np.union1d(a_ends, b_ends)
+        ends = _distinct(np.concatenate([a_ends, b_ends]))
         i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         return a[i], b[j], (a_ends[i] == ends) + 2 * (b_ends[j] == ends), ends
 
@@ -92,26 +97,29 @@ class Aligner:
         A word that the vocabularies don't give back unchanged has none.
         """
         # Words with visible ends can share one text.  Others, found at the ends of documents, are aligned alone.
-        order = sorted(range(len(words)), key=lambda i: words[i].strip() != words[i] or not words[i])
-        n = sum(words[i].strip() == words[i] != "" for i in order)
-        counts = np.zeros(len(words), np.int64)
-        rows: list[np.ndarray | None] = [None] * len(words)
-        todo = [order[:n], *([i] for i in order[n:])]
+        together = [i for i, word in enumerate(words) if word and word == word.strip()]
+        alone = set(range(len(words))).difference(together)
+        counts, first = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        rows, n_rows = [np.zeros((0, 3), np.uint32)], 0
+        todo = [together, *([i] for i in sorted(alone))]
         while todo:
             group = todo.pop()
             if not group:
                 continue
-            *columns, ends = self.align(" ".join(words[i] for i in group)) or [np.zeros(1, np.int64)]
-            word_ends = np.array(list(accumulate(len(words[i].encode()) + 1 for i in group)))
+            own = [words[i] for i in group]
+            *columns, ends = self.align(" ".join(own)) or [np.zeros(1, np.int64)]
+            word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, own)), np.int64, len(own)) + 1)
             cuts = np.searchsorted(ends, word_ends) + 1
             if ends[-1] != word_ends[-1] or (ends[cuts - 1] != word_ends).any():
                 half = len(group) // 2
                 todo += [group[:half], group[half:]] if half else []
                 continue
             counts[group] = np.diff(cuts, prepend=0)
-            for i, own in zip(group, np.split(np.stack(columns, 1).astype(np.uint32), cuts[:-1]), strict=True):
-                rows[i] = own
-        return np.concatenate([r for r in rows if r is not None] or [np.zeros((0, 3), np.uint32)]), counts
+            first[group] = n_rows + cuts - counts[group]
+            rows.append(np.stack(columns, 1).astype(np.uint32))
+            n_rows += len(ends)
+        shift = first - (np.cumsum(counts) - counts)
+        return np.concatenate(rows)[np.repeat(shift, counts) + np.arange(counts.sum())], counts
 
 
 @lru_cache(maxsize=1)
@@ -147,10 +155,10 @@ def _pair_counts(docs: DataFrame, a_definition: str, b_model: bytes) -> DataFram
             for texts in _texts(batch["text"]):
                 codes = table.codes([word for words in texts for word in words])
                 for own in np.split(codes, np.cumsum([len(words) for words in texts])[:-1]):
-                    own = np.unique(own)
+                    own = _distinct(own)
                     if len(own) and table.counts[own].all():
                         linked = table.ids(own).reshape(-1, 2).astype(np.int64)
-                        keys.append(np.unique(linked[:, 0] * aligner.sizes[1] + linked[:, 1]))
+                        keys.append(_distinct(linked[:, 0] * aligner.sizes[1] + linked[:, 1]))
                         amounts.append(np.ones(len(keys[-1]), np.int64))
                         size += len(keys[-1])
                 if size >= HELD_PAIRS:
@@ -240,23 +248,44 @@ class PairCounts:
         return counts, best
 
 
-def _groups(links: np.ndarray, names: list[str]) -> list[str]:
-    """Text of each group: the ids of its A tokens, then those of its B tokens."""
-    groups, left, right = [], [], []
-    for a, b, ended in links.tolist():
-        if ended & 1:
-            left.append(names[a])
-        if ended & 2:
-            right.append(names[b])
-        if ended == 3:
-            groups.append(f"{','.join(left)}|{','.join(right)}")
-            left, right = [], []
-    return groups
+class _GroupTexts:
+    """Writes groups of ids: ``a1,a2|b1;a3|b2``, each group the ids of its A tokens, then those of its B tokens."""
+
+    def __init__(self, n_ids: int) -> None:
+        self._names = np.array([[f"{i}{mark}" for mark in ",|;"] for i in range(n_ids)], object)
+        self._sizes = np.array([len(name) for name in self._names[:, 0]], np.int64)
+
+    def write(self, links: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The text of each word, given the links of all words and their number per word."""
+        ended = links[:, 2]
+        a, b = np.flatnonzero(ended & 1), np.flatnonzero(ended & 2)
+        # Groups end where both do: the links up to there tell how many tokens of either kind come first.
+        group = np.cumsum(ended == 3) - (ended == 3)
+        ids = np.concatenate([links[a, 0], links[b, 1]])
+        order = np.argsort(np.concatenate([2 * group[a], 2 * group[b] + 1]), kind="stable")
+        mark = np.concatenate([ended[a] == 3, 2 * (ended[b] == 3)])
+        written = "".join(self._names[ids[order], mark[order]].tolist())
+        sizes = np.bincount(group[a], self._sizes[links[a, 0]], len(links)) + np.bincount(group[b], self._sizes[links[b, 1]], len(links))
+        group_ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        n_groups = np.concatenate([[0], np.cumsum(ended == 3)])
+        ends = np.cumsum(counts)
+        return [
+            written[low:high]
+            for low, high in zip(group_ends[n_groups[ends - counts]].tolist(), group_ends[n_groups[ends]].tolist(), strict=True)
+        ]
 
 
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
+def _sums(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Column sums of successive parts of ``rows``, which have the given sizes."""
+    running = np.zeros((len(rows) + 1, rows.shape[1]), np.int64)
+    np.cumsum(rows, 0, out=running[1:])
+    ends = np.cumsum(sizes)
+    return running[ends] - running[ends - sizes]
+
+
 def _look_up(docs: DataFrame, a_definition: str, b_model: bytes, rows: list, last: bool) -> DataFrame:
     """Aligns the documents again; adds to ``n_best`` and ``count_sum`` what the pairs in ``rows`` give.
 
@@ -267,22 +296,17 @@ def _look_up(docs: DataFrame, a_definition: str, b_model: bytes, rows: list, las
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, _ = _aligner(a_definition, b_model)
         table = PairCounts(sent.value, aligner.sizes[1])
-        names = [str(i) for i in range(max(aligner.sizes))]
-        known: dict[str, tuple[list[int], str]] = {}
+        writer = _GroupTexts(max(aligner.sizes))
+        # Words met so far: their numbers, and by number their figures and groups.
+        known: dict[str, int] = {}
+        figures, written = np.zeros((0, len(FIGURES)), np.int64), []
 
-        def learn(words: list[str]) -> None:
+        def learn(words: list[str]) -> tuple[np.ndarray, list[str]]:
             links, sizes = aligner.links(words)
             counts, best = table.find(links[:, 0].astype(np.int64) * aligner.sizes[1] + links[:, 1])
             ended = links[:, 2]
             columns = [ended & 1 > 0, ended & 2 > 0, ended == 3, np.ones(len(links), np.int64), best, counts]
-            running = np.zeros((len(links) + 1, len(FIGURES)), np.int64)
-            np.cumsum(np.stack(columns, 1), 0, out=running[1:])
-            ends = np.cumsum(sizes)
-            figures = running[ends] - running[ends - sizes]
-            groups, done = _groups(links, names), 0
-            for word, own in zip(words, figures.tolist(), strict=True):
-                known[word] = own, ";".join(groups[done : done + own[2]])
-                done += own[2]
+            return _sums(np.stack(columns, 1), sizes), writer.write(links, sizes)
 
         for batch in batches:
             before = np.stack([batch[name].to_numpy() for name in FIGURES[4:]], 1)
@@ -290,18 +314,24 @@ def _look_up(docs: DataFrame, a_definition: str, b_model: bytes, rows: list, las
             for texts in _texts(batch["text"]):
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                new = {word for words in texts for word in words}.difference(known)
+                    figures, written = figures[:0], []
+                words = [word for own in texts for word in own]
+                new = [word for word in dict.fromkeys(words) if word not in known]
                 if new:
-                    learn(sorted(new))
-                totals, groups = np.zeros((len(texts), len(FIGURES)), np.int64), []
-                for at, words in enumerate(texts):
-                    found = [known[word] for word in words]
-                    if found and all(own[3] for own, _ in found):
-                        totals[at] = np.array([own for own, _ in found]).sum(0)
-                        groups.append(";".join([text for _, text in found]))
-                    else:
-                        groups.append("")
+                    added, groups = learn(new)
+                    figures, written = np.concatenate([figures, added]), written + groups
+                    known.update(zip(new, range(len(known), len(written)), strict=True))
+                codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+                sizes = np.array([len(own) for own in texts])
+                own = figures[codes]
+                whole = (sizes > 0) & (_sums(own[:, 3:4] == 0, sizes)[:, 0] == 0)
+                totals = _sums(own, sizes) * whole[:, None]
                 totals[:, 4:] += before[low : low + len(texts)]
+                # Every group ends with a semicolon, which the last one of a text goes without.
+                groups = [
+                    "".join(map(written.__getitem__, part.tolist()))[:-1] if good else ""
+                    for part, good in zip(np.split(codes, np.cumsum(sizes)[:-1]), whole, strict=True)
+                ]
                 kept = pa.nulls(len(texts), pa.string()) if last else batch["text"][low : low + len(texts)]
                 columns = [batch["doc_id"][low : low + len(texts)], kept]
                 columns += [pa.array(column) for column in totals.T] + [pa.array(groups, pa.string())]

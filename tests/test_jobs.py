@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of_duck, rows_of_spark
+from tests.conftest import rows_of_spark
 from tillroll.operators.quality import QualityCheckFailed
-from tillroll.plans import jobs, runs
-from tillroll.plans.incremental import IncrementalLanding
+from tillroll.operators.staging import stg_lines
+from tillroll.plans import jobs
+from tillroll.plans.incremental import GrowingLanding, update_marts
 from tillroll.plans.tables import invoice_lines, landed_files, retail_landing
 from tillroll.session import run_dir
 from tillroll.sinks.warehouse import Warehouse
@@ -64,23 +65,38 @@ def test_full_refresh_is_repeatable_and_gated(spark, small_dir):
     assert warehouse.read("quality_report").where("status = 'fail'").count() == len(failed)
 
 
-def test_incremental_load_survives_a_stop_inside_a_commit(spark, small_dir, duck):
-    base, raw, listing = retail_landing(spark, small_dir), invoice_lines(spark, small_dir), landed_files(spark, small_dir)
-    root = run_dir(spark, "test-resume")
-    first = IncrementalLanding(spark, base, root)
-    report = first.merge(raw, listing, max_files=2)
-    assert len(report.committed) == 2 and report.pending
-    # Simulate a stop after the next file's rows were moved in but before its log entry was written.
-    staging = fs.list_names(spark, f"{root}/_staging")[0]
-    moved = [n for n in fs.list_names(spark, f"{root}/_staging/{staging}") if n.startswith("merge_id=")][0]
-    fs.rename(spark, f"{root}/_staging/{staging}/{moved}", f"{root}/increments/{moved}")
-    restarted = IncrementalLanding(spark, base, root)
-    restarted.merge(raw, listing)
-    _, expected = rows_of_duck(duck, runs.INCREMENTAL_LOAD_SQL)
-    assert rows_of_spark(restarted.table()) == expected
-    again = IncrementalLanding(spark, base, root)
-    assert again.merge(raw, listing).rows_added == 0
-    assert rows_of_spark(again.table()) == expected
+def test_incremental_load_and_marts_survive_stops(spark, small_dir):
+    raw, listing = invoice_lines(spark, small_dir), landed_files(spark, small_dir)
+    warehouse = new_warehouse(spark)
+    warehouse.register("landing_base", f"{small_dir}/retail_landing.parquet")
+    table = GrowingLanding(warehouse)
+    jobs.build_warehouse(warehouse, "landing", partition_by={"fact_order_lines": ["date_day"]})
+    # One run stops before its list of files is complete, the next before its commit.
+    run = table.stage(raw, listing)
+    fs.rename(spark, f"{table.files}/{run}/_SUCCESS", f"{table.files}/{run}/_unfinished")
+    half = listing.where("modified_at < '2021-12-01'")
+    some = raw.join(half.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
+    staged = table.stage(some, half)
+    assert table.table().count() == retail_landing(spark, small_dir).count()
+
+    restarted = GrowingLanding(warehouse)
+    committed = restarted.merge(raw, listing)
+    assert committed[0] == staged and len(committed) == 2
+    assert restarted.merge(raw, listing) == []
+    merged = restarted.merged_files()
+    new_files = raw.where("source_file like '%.csv'").select("source_file").distinct()
+    loaded = retail_landing(spark, small_dir).select("source_file").distinct()
+    assert merged.count() == new_files.subtract(loaded).count() == merged.select("file_path").distinct().count()
+    assert merged.agg(F.sum("n_rows")).first()[0] == restarted.lines_of(restarted.runs()).count()
+
+    changes = {c.table_name: c for c in update_marts(restarted)}
+    assert all(c.n_inserted for c in changes.values())
+    rebuilt = stg_lines(restarted.table())
+    for name, build in jobs.MART_BUILDERS.items():
+        expected = build(rebuilt)
+        assert rows_of_spark(warehouse.read(name).select(*expected.columns)) == rows_of_spark(expected)
+        assert changes[name].n_rows == expected.count()
+    assert all((c.n_inserted, c.n_updated) == (0, 0) for c in update_marts(restarted))
 
 
 def test_load_valid_files_quarantines_bad_headers(spark, small_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
 from tillroll.operators.staging import stg_lines
-from tillroll.plans.incremental import IncrementalLanding
+from tillroll.plans.incremental import GrowingLanding
 from tillroll.schema import LANDING_SCHEMA, SOURCE_COLUMNS
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.streaming.ingest import NewLines
@@ -35,24 +35,25 @@ def test_files_with_equal_or_older_times_lose_nothing(spark, tmp_path):
     assert landed == {0: [("cup", "s1/c.csv")], 1: [("bowl", "s1/a.csv")], 2: [("plate", "s1/e.csv")]}
 
 
-def test_a_stopped_merge_finishes_the_plan_it_stored(spark, tmp_path):
-    """Lines that differ only in padding are two lines, whether or not the merge stopped between their files."""
+def test_a_stopped_merge_adds_the_lines_it_staged(spark, tmp_path):
+    """Lines that differ only in padding are two lines, whether or not the merge stopped before its commit."""
     fields = ", ".join(f"{c} string" for c in [*SOURCE_COLUMNS, "source_file"])
     line = ["1", "48213A", "cup", "2", "2021-11-02 10:15:00", "2.5", "7.0", "France"]
     padded = [*line[:2], " cup", *line[3:]]
     first, second, third = "s/2021-11-02.csv", "s/2021-11-03.csv", "s/2021-11-04.csv"
     raw = spark.createDataFrame([(*line, first), (*padded, second)], fields)
-    listing = spark.createDataFrame([(f, i) for i, f in enumerate([first, second, third])], "file_path string, modified_at int")
-    base = spark.createDataFrame([], LANDING_SCHEMA)
-    whole = IncrementalLanding(spark, base, str(tmp_path / "whole"))
-    assert whole.merge(raw, listing).rows_added == 2
-    stopped = IncrementalLanding(spark, base, str(tmp_path / "stopped"))
-    assert stopped.merge(raw, listing, max_files=1).pending == [second]
+    listing = spark.createDataFrame([(f, "2021-12-01") for f in (first, second, third)], "file_path string, modified_at string")
     later = raw.unionByName(spark.createDataFrame([("2", *line[1:], third)], fields))
-    report = IncrementalLanding(spark, base, str(tmp_path / "stopped")).merge(later, listing)
-    assert (report.committed, report.pending, report.rows_added) == ([second, third], [], 2)
-    assert whole.merge(later, listing).committed == [third]
-    assert sorted(map(str, stopped.table().collect())) == sorted(map(str, whole.table().collect()))
+    rows = []
+    for stops in (False, True):
+        warehouse = Warehouse(spark, str(tmp_path / str(stops)))
+        warehouse.write(spark.createDataFrame([], LANDING_SCHEMA), "landing_base")
+        table = GrowingLanding(warehouse)
+        table.stage(raw, listing) if stops else table.merge(raw, listing)
+        assert table.table().count() == (0 if stops else 2)
+        assert len(GrowingLanding(warehouse).merge(later, listing)) == (2 if stops else 1)
+        rows.append(sorted(map(str, table.table().collect())))
+    assert rows[0] == rows[1] and len(rows[0]) == 3
 
 
 def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):

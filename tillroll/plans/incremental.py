@@ -1,190 +1,221 @@
-"""Incremental loads: merge newly landed files into an existing landing table.
+"""Incremental loads: merge newly landed files into the landing table, then bring the marts up to date.
 
-The landing table is its *base* (the table as a full load left it; never
-rewritten) plus *increments* appended by these jobs, one partition folder per
-merged file.  A run:
+The landing table is a view over its *base*, the table as a full load left it,
+and the lines *added* since, one folder per run.  Whatever reads the landing
+table by name, such as the staging view, sees both.  A run
 
-1. finds the new files: data files whose path is neither a ``source_file`` of
-   the table nor recorded in the merge log;
+1. finds the new files: data files that no line of the table and no earlier run names;
 2. cleans their rows together, exactly as a full load would, so that copies
    shared by two new files keep the smaller path;
-3. drops every cleaned row equal to a row already in the table (on the eight
-   line fields, nulls equal), comparing only table rows of the invoice days
-   the new rows touch;
-4. stages the survivors in one Spark job, partitioned by file, and writes the
-   run's plan (file, folder key, rows) as a manifest;
-5. commits files one at a time in arrival order, each by one atomic folder
-   rename of its staged folder into the increments (an empty folder for a file
-   whose lines were all already loaded).  A file is merged exactly when its
-   folder is in the increments, so rows and the record of the merge can never
-   disagree.
-
-A run stopped at any point leaves every file's rows wholly present or wholly
-absent.  The next run first finishes the stored plan from the rows staged for
-it, then looks for newer files, so the table is the same as without the stop.
+3. drops every cleaned row equal to a row already in the table, comparing only
+   rows of the invoice days that the new rows touch;
+4. stages the rest and the list of merged files, each in one Spark job;
+5. commits the whole run by renaming its one folder.
+
+A run stopped before the last step has changed nothing; the next run commits
+what was staged, then looks for newer files.  The marts keep a list of the runs
+that they include, so a stop between load and marts loses nothing either.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tillroll.functions.columns import unknown_member
+from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.staging import stg_lines
 from tillroll.schema import LANDING_COLUMNS, LANDING_SCHEMA, LINE_FIELDS, LINEAGE
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import fs, landing
 
-MERGE_KEY = "merge_id"
+MERGED_FILES = "file_path string, modified_at timestamp, n_rows long"
 
 
-@dataclass
-class MergeReport:
-    committed: list[str]
-    pending: list[str]
-    rows_added: int
-
-
-class IncrementalLanding:
-    """A landing table made of a read-only base and per-file increments under ``root``."""
-
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
-        self.spark = spark
-        self.base = base.select(*LANDING_COLUMNS)
-        self.root = root.rstrip("/")
-        self.increments = f"{self.root}/increments"
-        self.manifests = f"{self.root}/manifests"
-        self.staging = f"{self.root}/_staging"
-
-    # -- reading -----------------------------------------------------------
-    def _committed_keys(self) -> list[str]:
-        prefix = MERGE_KEY + "="
-        return [n[len(prefix):] for n in fs.list_names(self.spark, self.increments) if n.startswith(prefix)]
-
-    def increment_rows(self) -> DataFrame | None:
-        if not self._committed_keys():
-            return None
-        schema = T.StructType(LANDING_SCHEMA.fields + [T.StructField(MERGE_KEY, T.StringType(), True)])
-        return self.spark.read.schema(schema).parquet(self.increments).select(*LANDING_COLUMNS)
+def same_line(left: DataFrame, right: DataFrame):
+    """Equal in all eight line fields, nulls equal."""
+    condition = F.lit(True)
+    for c in LINE_FIELDS:
+        condition = condition & left[c].eqNullSafe(right[c])
+    return condition
+
+
+class GrowingLanding:
+    """The landing table ``name`` of a warehouse: the table ``base``, which is only read, plus added lines."""
+
+    def __init__(self, warehouse: Warehouse, base: str = "landing_base", name: str = "landing"):
+        self.warehouse, self.spark, self.base, self.name = warehouse, warehouse.spark, base, name
+        root = warehouse.location(f"{name}_merges")
+        self.lines, self.files, self.staging = f"{root}/lines", f"{root}/files", f"{root}/staging"
+        self.in_marts = f"{root}/in_marts"
+        self.added = f"{name}_added"
+        for folder in (self.lines, self.files, self.in_marts):
+            fs.mkdirs(self.spark, folder)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDING_SCHEMA.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {warehouse.name(self.added)} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.lines}'"
+        )
+        names = ", ".join(LANDING_COLUMNS)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.name(name)} AS SELECT {names} FROM {warehouse.name(base)} "
+            f"UNION ALL SELECT {names} FROM {warehouse.name(self.added)}"
+        )
 
     def table(self) -> DataFrame:
         """The landing table's current rows."""
-        inc = self.increment_rows()
-        return self.base if inc is None else self.base.unionByName(inc)
+        self.warehouse.refresh(self.added)
+        return self.warehouse.read(self.name)
+
+    def runs(self) -> list[str]:
+        """Names of the committed runs."""
+        return sorted(fs.list_names(self.spark, self.lines))
+
+    def lines_of(self, runs: list[str]) -> DataFrame:
+        """The lines that these runs added."""
+        return self.spark.read.schema(LANDING_SCHEMA).parquet(*(f"{self.lines}/{run}" for run in runs))
 
     def merged_files(self) -> DataFrame:
-        """Files merged so far: ``file_path, merge_id, n_rows`` of planned files whose folder is committed."""
-        schema = "file_path string, merge_id string, n_rows bigint"
-        keys = self._committed_keys()
-        if not keys or not any(n.endswith(".json") for n in fs.list_names(self.spark, self.manifests)):
-            return self.spark.createDataFrame([], schema)
-        planned = self.spark.read.schema(schema).json(self.manifests)
-        committed = self.spark.createDataFrame([(k,) for k in keys], f"{MERGE_KEY} string")  # folder names
-        return planned.join(committed, MERGE_KEY, "left_semi").dropDuplicates([MERGE_KEY])
-
-    # -- planning ----------------------------------------------------------
-    def new_rows(self, raw_lines: DataFrame) -> DataFrame:
-        """Cleaned rows of files not yet loaded, minus rows already in the table."""
-        current = self.table()
-        loaded = current.select(F.col(LINEAGE).alias("file_path")).unionByName(
-            self.merged_files().select("file_path")
-        ).distinct()
-        scanned = landing.scan_rows(raw_lines)
-        fresh = scanned.join(loaded, scanned[LINEAGE] == loaded["file_path"], "left_anti")
-        cleaned = clean_lines(fresh)
-        # Only table rows of the invoice days the new rows touch can be equal to one of them.
-        days = cleaned.select(F.col("invoice_date").cast("date").alias("_day")).distinct()
-        candidates = current.join(
-            F.broadcast(days), current["invoice_date"].cast("date") == days["_day"], "left_semi"
-        )
-        same = None
-        for c in LINE_FIELDS:
-            cond = cleaned[c].eqNullSafe(candidates[c])
-            same = cond if same is None else same & cond
-        return cleaned.join(candidates, same, "left_anti")
-
-    def new_files(self, raw_lines: DataFrame, listing: DataFrame) -> DataFrame:
-        """New data files in arrival order: ``file_path, modified_at``."""
-        loaded = self.table().select(F.col(LINEAGE).alias("file_path")).unionByName(
-            self.merged_files().select("file_path")
-        )
-        files = raw_lines.where(landing.is_data_file(LINEAGE)).select(F.col(LINEAGE).alias("file_path")).distinct()
-        return (
-            files.join(loaded, "file_path", "left_anti")
-            .join(listing.select("file_path", "modified_at"), "file_path", "left")
-            .orderBy(F.col("modified_at").asc_nulls_last(), F.col("file_path"))
-        )
+        """Files merged so far and the number of lines each added: ``file_path, modified_at, n_rows``."""
+        paths = [f"{self.files}/{run}" for run in self.runs()]
+        return self.spark.read.schema(MERGED_FILES).parquet(*paths) if paths else self.spark.createDataFrame([], MERGED_FILES)
 
-    # -- committing ----------------------------------------------------------
-    def _plan(self, raw_lines: DataFrame, listing: DataFrame) -> str | None:
-        """Stage the rows of all new files and write down the plan; its name, or None without new files."""
-        order = [r["file_path"] for r in self.new_files(raw_lines, listing).collect()]  # one row per new file
-        if not order:
+    def _new_files(self, raw_lines: DataFrame, listing: DataFrame) -> DataFrame:
+        loaded = self.table().select(F.col(LINEAGE).alias("file_path"))
+        loaded = loaded.unionByName(self.merged_files().select("file_path")).distinct()
+        files = raw_lines.where(landing.is_data_file(LINEAGE)).select(F.col(LINEAGE).alias("file_path")).distinct()
+        arrived = listing.select("file_path", F.col("modified_at").cast("timestamp").alias("modified_at"))
+        return files.join(loaded, "file_path", "left_anti").join(arrived, "file_path", "left")
+
+    def _new_lines(self, fresh: DataFrame) -> DataFrame:
+        """The cleaned rows that the table does not hold yet."""
+        cleaned = clean_lines(landing.scan_rows(fresh))
+        current = self.table().withColumn("day", F.col("invoice_date").cast("date"))
+        # One row per day of the calendar: small whatever the number of lines.
+        days = cleaned.select(F.col("invoice_date").cast("date").alias("day")).distinct()
+        near = current.join(F.broadcast(days), "day", "left_semi")
+        return cleaned.join(near, same_line(cleaned, near), "left_anti")
+
+    def stage(self, raw_lines: DataFrame, listing: DataFrame) -> str | None:
+        """Write what a run adds where no reader sees it; the run's name, or None without new files."""
+        files = self._new_files(raw_lines, listing).checkpoint()
+        if files.isEmpty():
             return None
-        run_id = uuid.uuid4().hex[:12]
-        staging = f"{self.staging}/{run_id}"
-        survivors = self.new_rows(raw_lines).withColumn(MERGE_KEY, F.sha1(F.col(LINEAGE)))
-        # One task per file, so that each file's folder holds one Parquet file.
-        survivors.repartition(MERGE_KEY).write.partitionBy(MERGE_KEY).parquet(staging)
-        counts = {}
-        if any(n.startswith(MERGE_KEY + "=") for n in fs.list_names(self.spark, staging)):
-            per_file = self.spark.read.parquet(staging).groupBy(MERGE_KEY).agg(F.count(F.lit(1)).alias("n"))
-            counts = {r[MERGE_KEY]: r["n"] for r in per_file.collect()}  # one row per new file
-        keys = [hashlib.sha1(path.encode("utf-8")).hexdigest() for path in order]
-        manifest = "".join(
-            json.dumps({"position": i, "file_path": path, "merge_id": key, "n_rows": int(counts.get(key, 0))}) + "\n"
-            for i, (path, key) in enumerate(zip(order, keys, strict=True))
-        )
-        fs.write_text(self.spark, f"{self.manifests}/{run_id}.json", manifest)
-        return run_id
-
-    def _open_files(self, run_id: str) -> list[Row]:
-        """What a stored plan has yet to commit, in order."""
-        schema = "position int, file_path string, merge_id string, n_rows bigint"
-        planned = self.spark.read.schema(schema).json(f"{self.manifests}/{run_id}.json").orderBy("position").collect()
-        committed = set(self._committed_keys())
-        return [f for f in planned if f.merge_id not in committed]
-
-    def merge(self, raw_lines: DataFrame, listing: DataFrame, max_files: int | None = None) -> MergeReport:
-        """Merge new files, committing each atomically in arrival order; stop after ``max_files``.
-
-        A plan that an earlier run left unfinished is carried out first, as it was written.
-        """
-        planned = {n.removesuffix(".json") for n in fs.list_names(self.spark, self.manifests)}
-        unfinished = sorted(planned.intersection(fs.list_names(self.spark, self.staging)))
-        report = MergeReport([], [], 0)
-        for run_id in unfinished:
-            self._commit(run_id, max_files, report)
-        if not report.pending and (run_id := self._plan(raw_lines, listing)):
-            self._commit(run_id, max_files, report)
-        return report
-
-    def _commit(self, run_id: str, max_files: int | None, report: MergeReport) -> None:
-        staging = f"{self.staging}/{run_id}"
-        staged = set(fs.list_names(self.spark, staging))
-        for file in self._open_files(run_id):
-            if max_files is not None and len(report.committed) >= max_files:
-                report.pending.append(file.file_path)
-                continue
-            folder = f"{MERGE_KEY}={file.merge_id}"
-            if folder not in staged:
-                if file.n_rows:
-                    raise FileNotFoundError(f"{staging}/{folder}: the staged rows of {file.file_path} are gone")
-                fs.mkdirs(self.spark, f"{staging}/{folder}")  # nothing new in this file: commit an empty folder
-            if not fs.rename(self.spark, f"{staging}/{folder}", f"{self.increments}/{folder}"):
-                raise OSError(f"could not commit {file.file_path}: renaming {staging}/{folder} was refused")
-            report.committed.append(file.file_path)
-            report.rows_added += file.n_rows
-        if not report.pending:
-            fs.delete_tree(self.spark, staging)  # the plan's own staging folder, now empty of data
-
-
-def incremental_load(spark: SparkSession, base: DataFrame, raw_lines: DataFrame, listing: DataFrame, root: str) -> DataFrame:
-    """Merge every new file into the landing table under ``root``; return the table's rows."""
-    table = IncrementalLanding(spark, base, root)
-    table.merge(raw_lines, listing)
-    return table.table()
+        run = uuid.uuid4().hex[:12]
+        fresh = raw_lines.join(files.select(F.col("file_path").alias(LINEAGE)), LINEAGE, "left_semi")
+        self._new_lines(fresh).select(*LANDING_COLUMNS).write.parquet(f"{self.staging}/{run}")
+        added = self.spark.read.schema(LANDING_SCHEMA).parquet(f"{self.staging}/{run}").groupBy(F.col(LINEAGE).alias("file_path"))
+        counted = files.join(added.agg(F.count(F.lit(1)).alias("n_rows")), "file_path", "left").fillna(0, "n_rows")
+        # Spark writes the success marker last: a list with one stands for lines that are staged in full.
+        counted.write.parquet(f"{self.files}/{run}")
+        return run
+
+    def commit(self, run: str) -> None:
+        """Add all lines of a staged run to the table at once."""
+        if not fs.rename(self.spark, f"{self.staging}/{run}", f"{self.lines}/{run}"):
+            raise OSError(f"could not commit run {run}: renaming its folder was refused")
+        self.warehouse.refresh(self.added)
+
+    def merge(self, raw_lines: DataFrame, listing: DataFrame) -> list[str]:
+        """Commit what a stopped run left staged, then merge all newer files; the runs committed."""
+        staged = set(fs.list_names(self.spark, self.staging)).intersection(fs.list_names(self.spark, self.files))
+        committed = sorted(run for run in staged if fs.exists(self.spark, f"{self.files}/{run}/_SUCCESS"))
+        for run in committed:
+            self.commit(run)
+        run = self.stage(raw_lines, listing)
+        if run:
+            self.commit(run)
+            committed.append(run)
+        return committed
+
+
+@dataclass
+class MartChange:
+    """What an update did to one mart."""
+
+    table_name: str
+    n_rows: int
+    n_inserted: int
+    n_updated: int
+
+    @property
+    def n_unchanged(self) -> int:
+        return self.n_rows - self.n_inserted - self.n_updated
+
+
+def _compare(new: DataFrame, old: DataFrame, key: str) -> tuple[int, int]:
+    """How many rows of ``new`` have a key that ``old`` lacks, and how many differ from the old row with their key."""
+    others = [c for c in new.columns if c != key]
+    before = old.select(F.col(key).alias("old_key"), F.struct(*others).alias("old_row"))
+    both = new.select(key, F.struct(*others).alias("new_row")).join(before, F.col(key) == F.col("old_key"), "left")
+    inserted = F.col("old_key").isNull()
+    changed = ~inserted & ~F.col("new_row").eqNullSafe(F.col("old_row"))
+    counts = both.agg(F.count_if(inserted), F.count_if(changed)).first()
+    return int(counts[0]), int(counts[1])
+
+
+def _merge_rows(warehouse: Warehouse, table: str, key: str, rows: DataFrame) -> MartChange:
+    """Put ``rows`` into a stored table in place of those with the same keys."""
+    rows, old = rows.checkpoint(), warehouse.read(table)
+    inserted, updated = _compare(rows, old, key)
+    if inserted or updated:
+        kept = old.join(rows.select(key), key, "left_anti").select(*old.columns)
+        warehouse.write(kept.unionByName(rows), table, "replace")
+    return MartChange(table, warehouse.read(table).count(), inserted, updated)
+
+
+def _replace_days(warehouse: Warehouse, table: str, key: str, rows: DataFrame, days: DataFrame) -> MartChange:
+    """Replace the partitions of the given days in a table stored by ``date_day``; other days are not touched."""
+    rows, stored = rows.checkpoint(), warehouse.read(table)
+    inserted, updated = _compare(rows, stored.join(F.broadcast(days), "date_day", "left_semi"), key)
+    if inserted or updated:
+        # A day's rows go to few files, and a large day to several tasks.
+        warehouse.overwrite_partitions(rows.hint("rebalance", "date_day"), table)
+    return MartChange(table, warehouse.read(table).count(), inserted, updated)
+
+
+def update_marts(landing_table: GrowingLanding) -> list[MartChange]:
+    """Bring the stored marts up to date with the lines merged since they were last built or updated.
+
+    Only what the new lines can change is computed again: customers and
+    products that they name, days added to the calendar, and the facts of
+    their invoice days, since a new line can renumber others of its invoice.
+    ``fact_order_lines`` must be stored by ``date_day``.  The result equals a
+    full rebuild.  An update that was stopped is simply repeated.
+    """
+    warehouse, spark = landing_table.warehouse, landing_table.spark
+    known = set(fs.list_names(spark, landing_table.in_marts))
+    runs = [run for run in landing_table.runs() if run not in known]
+    keys = {"dim_customers": "customer_id", "dim_products": "stock_code", "dim_date": "date_day", "fact_order_lines": "order_line_id"}
+    if not runs:
+        return [MartChange(table, warehouse.read(table).count(), 0, 0) for table in keys]
+
+    new, rows = landing_table.lines_of(runs), landing_table.table()
+    customers = new.select(unknown_member("customer_id").alias("customer")).distinct()
+    theirs = rows.join(customers, unknown_member(rows["customer_id"]) == F.col("customer"), "left_semi")
+    products = rows.join(new.select("stock_code").distinct(), "stock_code", "left_semi")
+    days = new.select(F.col("invoice_date").cast("date").alias("date_day")).distinct().checkpoint()
+    touched = rows.withColumn("date_day", F.col("invoice_date").cast("date")).join(F.broadcast(days), "date_day", "left_semi")
+    calendar = warehouse.read("dim_date").select("date_day").unionByName(days).withColumnRenamed("date_day", "invoice_date_day")
+
+    changes = [
+        _merge_rows(warehouse, "dim_customers", keys["dim_customers"], marts.dim_customers(stg_lines(theirs))),
+        _merge_rows(warehouse, "dim_products", keys["dim_products"], marts.dim_products(stg_lines(products))),
+        _merge_rows(warehouse, "dim_date", keys["dim_date"], marts.dim_date(calendar)),
+        _replace_days(warehouse, "fact_order_lines", keys["fact_order_lines"], marts.fact_order_lines(stg_lines(touched)), days),
+    ]
+    for run in runs:
+        fs.mkdirs(spark, f"{landing_table.in_marts}/{run}")
+    return changes
+
+
+def changes_frame(warehouse: Warehouse, changes: list[MartChange]) -> DataFrame:
+    """One row per mart: its rows after the update, and how many were inserted, updated and left as they were."""
+    return warehouse.spark.createDataFrame(
+        [(c.table_name, c.n_rows, c.n_inserted, c.n_updated, c.n_unchanged) for c in changes],
+        "table_name string, n_rows long, n_inserted long, n_updated long, n_unchanged long",
+    )

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import marts
 from tillroll.operators.staging import stg_lines
 from tillroll.plans import jobs
-from tillroll.plans.incremental import IncrementalLanding
-from tillroll.plans.incremental import incremental_load as merge_new_files
+from tillroll.plans.incremental import GrowingLanding, changes_frame, update_marts
 from tillroll.plans.landing import CLEAN_LINES_SQL, SCANNED_ROWS_SQL, VALIDATE_HEADERS_SQL
 from tillroll.plans.tables import invoice_lines, landed_files, retail_landing
 from tillroll.plans.warehouse import (
     DIM_CUSTOMERS_SQL,
     DIM_DATE_SQL,
     DIM_PRODUCTS_SQL,
+    FACT_ORDER_LINES_SQL,
     QUALITY_REPORT_SQL,
     STG_LINES_SQL,
 )
+from tillroll.schema import FACT_COLUMNS
 from tillroll.session import run_dir
 from tillroll.sinks import warehouse as wh
 from tillroll.sinks.warehouse import Warehouse
@@ -125,23 +126,38 @@ def jdbc_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[back[c].cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
 
 
+def _growing_landing(spark: SparkSession, data_dir: str, purpose: str) -> GrowingLanding:
+    """A new warehouse whose landing table starts as the folder's ``retail_landing`` files (read-only)."""
+    warehouse = new_warehouse(spark, purpose)
+    warehouse.register("landing_base", f"{data_dir.rstrip('/')}/retail_landing.parquet")
+    return GrowingLanding(warehouse)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_dir(spark, "incremental")
-    return merge_new_files(
-        spark, retail_landing(spark, data_dir), invoice_lines(spark, data_dir), landed_files(spark, data_dir), root
-    )
-
-
-def resume_incremental_load(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
-    """An incremental load stopped after ``stop_after`` committed files, then restarted to the end."""
-    root = run_dir(spark, "resumed")
-    base, raw, listing = retail_landing(spark, data_dir), invoice_lines(spark, data_dir), landed_files(spark, data_dir)
-    IncrementalLanding(spark, base, root).merge(raw, listing, max_files=stop_after)
-    restarted = IncrementalLanding(spark, base, root)
+    """The landing table after the files that it lacks were merged into it."""
+    table = _growing_landing(spark, data_dir, "incremental")
+    table.merge(invoice_lines(spark, data_dir), landed_files(spark, data_dir))
+    return table.table()
+
+
+def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, for a load that stopped after staging its lines and was started again."""
+    raw, listing = invoice_lines(spark, data_dir), landed_files(spark, data_dir)
+    stopped = _growing_landing(spark, data_dir, "resumed")
+    stopped.stage(raw, listing)
+    restarted = GrowingLanding(stopped.warehouse)
     restarted.merge(raw, listing)
     return restarted.table()
 
 
+def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a daily update changed in each mart, after new files were merged into the landing table."""
+    table = _growing_landing(spark, data_dir, "marts")
+    jobs.build_warehouse(table.warehouse, "landing", partition_by={"fact_order_lines": ["date_day"]})
+    table.merge(invoice_lines(spark, data_dir), landed_files(spark, data_dir))
+    return changes_frame(table.warehouse, update_marts(table))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -214,3 +230,34 @@ FULL_REFRESH_SQL = (
 
 
 QUALITY_SUITE_SQL = QUALITY_REPORT_SQL
+
+
+def _changes_sql(table: str, key: str, mart_sql: str, columns: list[str]) -> str:
+    """Rows of a mart after the incremental load, by what became of the row with the same key before it."""
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in columns if c != key)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS n_rows,
+       count(*) FILTER (b.{key} IS NULL) AS n_inserted,
+       count(*) FILTER (b.{key} IS NOT NULL AND ({differs})) AS n_updated,
+       count(*) FILTER (b.{key} IS NOT NULL AND NOT ({differs})) AS n_unchanged
+FROM ({_over(mart_sql, "SELECT * FROM merged_landing")}) a LEFT JOIN ({mart_sql}) b ON a.{key} = b.{key}"""
+
+
+INCREMENTAL_MARTS_SQL = f"WITH merged_landing AS MATERIALIZED ({INCREMENTAL_LOAD_SQL})" + "\nUNION ALL".join(
+    [
+        _changes_sql(
+            "dim_customers",
+            "customer_id",
+            DIM_CUSTOMERS_SQL,
+            ["country", "first_seen_at", "last_seen_at", "n_orders"],
+        ),
+        _changes_sql(
+            "dim_products",
+            "stock_code",
+            DIM_PRODUCTS_SQL,
+            ["description", "min_unit_price", "max_unit_price", "n_times_sold"],
+        ),
+        _changes_sql("dim_date", "date_day", DIM_DATE_SQL, ["year", "month", "day", "is_weekend"]),
+        _changes_sql("fact_order_lines", "order_line_id", FACT_ORDER_LINES_SQL, FACT_COLUMNS),
+    ]
+)

@@ -74,6 +74,17 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(table)}")
         return int(observation.get["n"])
 
+    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
+        """Replace the partitions that ``df`` has rows for; the table's other partitions stay."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            df.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
+        self.refresh(table)
+
     def register(self, table: str, path: str, fmt: str = "parquet") -> None:
         """Register existing files as a table of the warehouse, without copying them."""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING {fmt} LOCATION '{path}'")

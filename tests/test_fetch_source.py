@@ -5,10 +5,13 @@ The remote files below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from tillroll.plans import jobs
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import fetch, landing
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -60,10 +63,73 @@ def test_other_errors_abort(spark, tmp_path):
         manifest.collect()
 
 
-def test_header_check_ignores_padding_but_not_case():
-    assert fetch._HEADER.match((" " + HEADER.replace(",", " , ") + "\r\n1,2").encode())
-    assert not fetch._HEADER.match(HEADER.lower().encode())
-    assert not fetch._HEADER.match(("\ufeff" + HEADER).encode())
+HEADERS = {
+    "good": HEADER,
+    "padded": " " + HEADER.replace(",", " , ") + "\r",
+    "no-break space": HEADER.replace(",", "\xa0,"),
+    "lower case": HEADER.lower(),
+    "byte-order mark": "\ufeff" + HEADER,
+    "blank first line": "\n" + HEADER,
+    "broken over lines": HEADER.replace(",Country", ",\nCountry"),
+    "blank": "",
+}
+
+
+def test_fetch_and_listing_judge_headers_alike(spark):
+    rows = [(f"{name}.csv", header.split("\n")[0]) for name, header in HEADERS.items()]
+    verdicts = landing.validate_headers(spark.createDataFrame(rows, "file_path string, header string")).collect()
+    listed = {v.file_path.removesuffix(".csv") for v in verdicts if v.is_valid}
+    fetched = {name for name, header in HEADERS.items() if fetch.has_expected_header(f"{header}\n1,2".encode())}
+    assert listed == fetched == {"good", "padded", "no-break space"}
+
+
+def test_first_landing_of_a_new_store_reports_all_days_then_fails(spark, tmp_path):
+    remote, dest = str(tmp_path / "remote"), str(tmp_path / "new" / "landing")
+    row = '1,A,"two\nlines",1,2021-09-01 10:00:00,1.0,,UK\n'
+    put(remote, "s1/2021-09-01.csv", f"{HEADER}\n{row}{row}")
+    put(remote, "s2/2021-09-01.csv", f"\n{HEADER}\n{row}")
+    put(remote, "s2/2021-09-05.csv", HEADER)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stores = spark.createDataFrame([("s1",), ("s2",)], "store string")
+    wanted = fetch.listed_days(stores, [dt.date(2021, 9, 5), dt.date(2021, 9, 1)])
+    expected = [("s1", 1, "fetched", 2), ("s1", 5, "missing", 0), ("s2", 1, "rejected", 0), ("s2", 5, "fetched", 0)]
+    for status in ("fetched", "present"):
+        with pytest.raises(fetch.FilesRejected, match="s2/2021-09-01.csv"):
+            jobs.fetch_days(warehouse, wanted, remote, dest)
+        manifest = warehouse.read("fetch_manifest").sort("store", "day").collect()
+        found = [(r.store, r.day.day, r.status) for r in manifest]
+        assert found == [(s, d, status if outcome == "fetched" else outcome) for s, d, outcome, _ in expected]
+        if status == "fetched":
+            assert [r.n_lines for r in manifest] == [n for *_, n in expected]
+    landed = sorted(os.path.relpath(os.path.join(at, f), dest) for at, _, names in os.walk(dest) for f in names if f.endswith(".csv"))
+    assert landed == ["s1/2021-09-01.csv", "s2/2021-09-05.csv"]
+    for path in landed:
+        with open(os.path.join(remote, path), "rb") as a, open(os.path.join(dest, path), "rb") as b:
+            assert a.read() == b.read()
+
+
+def test_daily_run_fetches_a_new_store_and_reports_a_rejected_one(spark, tmp_path):
+    remote, dest = str(tmp_path / "remote"), str(tmp_path / "landing")
+    put(remote, "s1/2021-09-01.csv", f"{HEADER}\n1,A,x,1,2021-09-01 10:00:00,1.0,,UK\n")
+    put(remote, "s2/2021-09-01.csv", f"{HEADER.lower()}\n2,B,y,1,2021-09-01 10:00:00,1.0,,UK\n")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stores = spark.createDataFrame([("s1",), ("s2",)], "store string")
+    with pytest.raises(fetch.FilesRejected):
+        jobs.daily_run(warehouse, "2021-09-01", remote, dest, stores=stores)
+    assert [r.invoice_no for r in warehouse.read("fact_order_lines").collect()] == ["1"]
+
+
+def test_records_that_span_lines_are_read_by_column_name(spark, tmp_path):
+    text = 'a "b",\r\n c'
+    quoted = '"' + text.replace('"', '""') + '"'
+    put(str(tmp_path), "s1/2021-09-01.csv", f"{HEADER}\n1,A,{quoted},1,2021-09-01 10:00:00,1.0,,UK\n")
+    names = HEADER.replace("InvoiceNo,StockCode", "StockCode,InvoiceNo")
+    put(str(tmp_path), "s1/2021-09-02.csv", f"{names}\nB,2,{quoted},1,2021-09-02 10:00:00,1.0,,UK\n")
+    rows = landing.read_landing_folder(spark, str(tmp_path), multiline=True).sort("InvoiceNo").collect()
+    assert [(r.InvoiceNo, r.StockCode, r.Description, r.source_file) for r in rows] == [
+        ("1", "A", text, "s1/2021-09-01.csv"),
+        ("2", "B", text, "s1/2021-09-02.csv"),
+    ]
 
 
 def test_date_range_is_inclusive_and_empty_when_reversed(spark):

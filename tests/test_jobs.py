@@ -15,6 +15,7 @@ from tillroll.operators.staging import stg_lines
 from tillroll.plans import jobs
 from tillroll.plans.incremental import GrowingLanding, update_marts
 from tillroll.plans.tables import invoice_lines, landed_files, retail_landing
+from tillroll.schema import SOURCE_COLUMNS
 from tillroll.session import run_dir
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import fs
@@ -156,3 +157,31 @@ def test_daily_run_repeats_only_errors_that_can_pass(monkeypatch, error, attempt
     with pytest.raises(type(error)):
         jobs.daily_run(SimpleNamespace(spark=None), "2021-11-02", "file:///none", "none", retries=2)
     assert len(calls) == attempts
+
+
+def test_lines_that_cannot_be_typed_are_quarantined(spark):
+    """Made-up lines: every kind of bad value, beside good lines of the same file and a copy of one."""
+    good = ["1", "A", " cup", "2", "2021-11-02 10:15:00", "2.5", "7.0", "France"]
+    bad = {
+        "Quantity": [None, "two", "1.5"],
+        "InvoiceDate": [None, "2021-02-30 10:00:00", "2021-11-02", "02/11/2021 10:15:00"],
+        "UnitPrice": ["1,5", "free"],
+        "CustomerID": ["7.5", "x"],
+    }
+    rows = [good, good, [*good[:3], "-3", good[4], None, None, None]]
+    for column, values in bad.items():
+        at = SOURCE_COLUMNS.index(column)
+        rows += [[*good[:at], value, *good[at + 1 :]] for value in values]
+    rows += [rows[-1], [*good[:3], "", "", "", "", "NA"]]
+    names = [*SOURCE_COLUMNS, "source_file"]
+    raw = spark.createDataFrame([(*r, "s/2021-11-02.csv") for r in rows], ", ".join(f"{c} string" for c in names))
+    listing = spark.createDataFrame([("s/2021-11-02.csv",)], "file_path string")
+    warehouse = new_warehouse(spark)
+    loaded = jobs.load_good_lines(warehouse, raw, listing)
+    assert sorted((r.quantity, r.description) for r in loaded.landing.collect()) == [(-3, "cup"), (2, "cup")]
+    held = warehouse.read("quarantined_lines")
+    assert held.columns == [*names, "bad_columns"]
+    found = sorted((",".join(r.bad_columns), str(r[r.bad_columns[0]])) for r in held.collect())
+    expected = [(c, str(v)) for c, values in bad.items() for v in values]
+    assert found == sorted([*expected, ("CustomerID", "x"), ("Quantity,InvoiceDate", "None")])
+    assert tuple(warehouse.read("load_report").first()) == (len(rows), 2, len(found), 1)

@@ -40,26 +40,46 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+def quantity_is_bad(c: Column | str) -> Column:
+    """True where the text is missing or no integer."""
+    return _col(c).try_cast("long").isNull()
+
+
+def price_is_bad(c: Column | str) -> Column:
+    """True where the text is neither missing nor a number."""
+    c = _col(c)
+    return c.isNotNull() & c.try_cast("double").isNull()
+
+
+def customer_id_is_bad(c: Column | str) -> Column:
+    """True where the text is neither missing nor a whole number, with or without ``.0``."""
+    c = _col(c)
+    exact = c.try_cast("decimal(38,6)")
+    return c.isNotNull() & (exact.isNull() | (exact != F.floor(exact)))
+
+
+def invoice_time_is_bad(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
+    """True where the text is missing or no existing time written as ``fmt``."""
+    return F.try_to_timestamp(_col(c), F.lit(fmt)).isNull()
+
+
 def parse_quantity(c: Column | str) -> Column:
     """Integer value of the text; a missing or non-integer quantity fails the query."""
     c = _col(c)
-    value = c.try_cast("long")
-    return F.when(value.isNull(), _fail("quantity is not an integer: ", c)).otherwise(value)
+    return F.when(quantity_is_bad(c), _fail("quantity is not an integer: ", c)).otherwise(c.try_cast("long"))
 
 
 def parse_price(c: Column | str) -> Column:
     """Decimal text as a double; null stays null and other text fails the query."""
     c = _col(c)
-    value = c.try_cast("double")
-    return F.when(c.isNotNull() & value.isNull(), _fail("unit price is not a number: ", c)).otherwise(value)
+    return F.when(price_is_bad(c), _fail("unit price is not a number: ", c)).otherwise(c.try_cast("double"))
 
 
 def parse_customer_id(c: Column | str) -> Column:
     """Integer value of text such as ``1000433.0``; null stays null, fractions fail."""
     c = _col(c)
-    exact = c.try_cast("decimal(38,6)")
-    bad = c.isNotNull() & (exact.isNull() | (exact != F.floor(exact)))
-    return F.when(bad, _fail("customer number is not an integer: ", c)).otherwise(exact.cast("long"))
+    value = c.try_cast("decimal(38,6)").cast("long")
+    return F.when(customer_id_is_bad(c), _fail("customer number is not an integer: ", c)).otherwise(value)
 
 
 def parse_invoice_time(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:

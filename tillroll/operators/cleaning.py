@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
+    customer_id_is_bad,
+    invoice_time_is_bad,
     is_cancellation,
     parse_customer_id,
     parse_invoice_time,
     parse_price,
     parse_quantity,
+    price_is_bad,
+    quantity_is_bad,
     strip_whitespace,
 )
 from tillroll.schema import LANDING_COLUMNS, LANDING_NAMES, LINEAGE, SOURCE_COLUMNS
@@ -99,6 +103,17 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return type_lines(dedup_exact(raw.select(*SOURCE_COLUMNS, LINEAGE), SOURCE_COLUMNS))
 
 
+def with_bad_columns(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``bad_columns``: the names of the columns whose text cannot be typed, in file order."""
+    checks = {
+        "Quantity": quantity_is_bad("Quantity"),
+        "InvoiceDate": invoice_time_is_bad("InvoiceDate"),
+        "UnitPrice": price_is_bad("UnitPrice"),
+        "CustomerID": customer_id_is_bad("CustomerID"),
+    }
+    return raw.withColumn("bad_columns", F.array_compact(F.array(*(F.when(bad, F.lit(c)) for c, bad in checks.items()))))
+
+
 # The columns a landing table is clustered on: the staging window's partition columns.
 LINE_GROUP = ["invoice_no", "stock_code", "invoice_date"]
 

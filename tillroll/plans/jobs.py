@@ -5,6 +5,7 @@
 * ``quality_suite``   the 19 data checks, stored as a report; raises on failure
 * ``full_refresh``    the three in sequence, rereading the whole folder
 * ``load_valid_files`` a load that quarantines files whose header is not the expected one
+* ``load_good_lines``  a load that quarantines single lines that cannot be typed
 
 Marts are written concurrently from a small thread pool: Spark runs jobs from
 several threads side by side, so short mart builds overlap instead of queueing.
@@ -17,12 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import cleaning, marts, quality
 from tillroll.operators.quality import QualityCheckFailed
 from tillroll.schema import LINEAGE
+from tillroll.session import run_dir
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources import fetch, landing
+from tillroll.sources import fetch, fs, landing
 
 MART_TABLES = ["dim_customers", "dim_products", "dim_date", "fact_order_lines"]
 MART_BUILDERS = {
@@ -127,6 +130,32 @@ def load_valid_files(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFr
     return load_rows(warehouse, scanned, table, landing_buckets(warehouse))
 
 
+def load_good_lines(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFrame, table: str = "landing") -> LoadResult:
+    """Load every line that can be typed; keep the others, as text, in ``quarantined_lines`` with their bad columns.
+
+    The raw rows are read and checked once and stored in two parts, which the
+    landing table and the quarantine are then written from.  ``load_report``
+    says what became of the rows: loaded, quarantined or dropped as copies.
+    """
+    checked = cleaning.with_bad_columns(landing.scan_rows(raw_lines, listing))
+    path = run_dir(warehouse.spark, "checked-lines")
+    checked.withColumn("is_good", F.size("bad_columns") == 0).write.partitionBy("is_good").parquet(path)
+    schema = T.StructType([*checked.schema.fields, T.StructField("is_good", T.BooleanType())])
+    parts = warehouse.spark.read.schema(schema).parquet(path)
+    n_quarantined = warehouse.write(parts.where("not is_good").drop("is_good"), "quarantined_lines", "replace")
+    good = parts.where("is_good").drop("is_good", "bad_columns")
+    loaded = load_rows(warehouse, good, table, landing_buckets(warehouse))
+    report = {
+        "n_rows_raw": loaded.n_rows_raw + n_quarantined,
+        "n_rows_loaded": loaded.n_written,
+        "n_rows_quarantined": n_quarantined,
+        "n_duplicates_removed": loaded.n_duplicates_removed,
+    }
+    fields = ", ".join(f"{name} long" for name in report)
+    warehouse.write(warehouse.spark.createDataFrame([tuple(report.values())], fields), "load_report", "replace")
+    return loaded
+
+
 def build_warehouse(
     warehouse: Warehouse,
     landing_table: str = "landing",
@@ -180,6 +209,28 @@ def full_refresh(
     return {"landing": loaded.n_written, **counts}
 
 
+def fetch_days(
+    warehouse: Warehouse,
+    wanted: DataFrame,
+    base_url: str,
+    landing_root: str,
+    overwrite: bool = False,
+    fetcher_factory=fetch.url_fetcher,
+) -> DataFrame:
+    """Fetch the wanted files (store, day) into the landing folder, which may be new, and report on every one.
+
+    The outcomes are stored as ``fetch_manifest``.  Then the run fails with
+    ``FilesRejected`` if a file was turned down for its header; missing days are no error.
+    """
+    fs.mkdirs(warehouse.spark, landing_root)
+    listing = landing.list_landing_folder(warehouse.spark, landing_root)
+    manifest = fetch.fetch_days(wanted, listing, base_url, landing_root, overwrite, fetcher_factory)
+    warehouse.write(manifest, "fetch_manifest", "replace")
+    manifest = warehouse.read("fetch_manifest")
+    fetch.require_accepted(manifest)
+    return manifest
+
+
 def daily_run(
     warehouse: Warehouse,
     day,
@@ -187,33 +238,34 @@ def daily_run(
     landing_root: str,
     retries: int = 2,
     fetcher_factory=None,
+    stores: DataFrame | None = None,
 ) -> dict[str, int]:
     """The scheduled run for one day: fetch that day's files (a missing day is fine), then a full refresh.
 
-    The whole run is retried up to ``retries`` times on failure, as a
-    scheduler would; the fetch skips files already landed, so a retry only
-    fetches what is still missing.  The manifest of each attempt is stored
-    as ``fetch_manifest``.
+    ``stores`` names the stores to fetch, new ones included; by default those
+    with a folder already.  The whole run is retried up to ``retries`` times
+    on failure, as a scheduler would; the fetch skips files already landed, so
+    a retry only fetches what is still missing.  A rejected file does not keep
+    the others from being loaded, but the run fails with ``FilesRejected`` at its end.
     """
     spark = warehouse.spark
     attempt = 0
     while True:
         try:
-            listing = landing.list_landing_folder(spark, landing_root)
-            manifest = fetch.fetch_daily_files(
-                listing,
-                fetch.stores_of(listing),
-                day,
-                day,
-                base_url,
-                landing_root,
-                fetcher_factory=fetcher_factory or fetch.url_fetcher,
-            )
-            warehouse.write(manifest, "fetch_manifest", "replace")
+            listing = landing.list_landing_folder(spark, landing_root) if stores is None else None
+            wanted = fetch.days_of(stores if stores is not None else fetch.stores_of(listing), day, day)
+            rejected = None
+            try:
+                fetch_days(warehouse, wanted, base_url, landing_root, fetcher_factory=fetcher_factory or fetch.url_fetcher)
+            except fetch.FilesRejected as error:
+                rejected = error
             listing = landing.list_landing_folder(spark, landing_root)
             raw = landing.read_landing_folder(spark, landing_root, listing)
-            return full_refresh(warehouse, raw, listing)
-        except (QualityCheckFailed, landing.NoDataFilesError):
+            counts = full_refresh(warehouse, raw, listing)
+            if rejected:
+                raise rejected
+            return counts
+        except (QualityCheckFailed, landing.NoDataFilesError, fetch.FilesRejected):
             raise  # trying again would end the same way
         except Exception:
             attempt += 1

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,15 +208,16 @@ def _canonical(name: str) -> str | None:
     return None
 
 
-def _read_csv(spark: SparkSession, paths, n_columns: int) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(n_columns)])
-    reader = spark.read.schema(schema).options(
-        header=True, escape='"', quote='"', multiLine=False, mode="PERMISSIVE", encoding="UTF-8"
+def _csv_reader(spark: SparkSession, columns: list[str], multiline: bool) -> DataFrameReader:
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    return spark.read.schema(schema).options(
+        header=True, escape='"', quote='"', multiLine=multiline, mode="PERMISSIVE", encoding="UTF-8"
     )
-    return reader.csv(paths)
 
 
-def read_landing_folder(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, root: str, listing: DataFrame | None = None, multiline: bool = False
+) -> DataFrame:
     """Raw rows of every data file in a landing folder, aligned to the source columns by name.
 
     Files whose header is the expected one (nearly all) are read in one
@@ -224,7 +225,10 @@ def read_landing_folder(spark: SparkSession, root: str, listing: DataFrame | Non
     are removed from that scan by an anti-join on the file path and read again,
     per header variant, with columns mapped by name; columns a file lacks are
     null and extra columns are dropped.  Quoted fields may hold commas and
-    doubled quotes; empty fields and missing-value tokens become null.
+    doubled quotes; empty fields and missing-value tokens become null.  With
+    ``multiline`` they may hold line breaks too, which come back unchanged; a
+    file is then read by one task, since a break inside a field can't be told
+    from the end of a record without reading from the start.
     """
     listing = listing if listing is not None else list_landing_folder(spark, root)
     require_data_files(listing)
@@ -234,8 +238,7 @@ def read_landing_folder(spark: SparkSession, root: str, listing: DataFrame | Non
     lineage = relative_path(F.col("_metadata.file_path"), root).alias(LINEAGE)
 
     main = (
-        spark.read.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS]))
-        .options(header=True, escape='"', quote='"', multiLine=False, mode="PERMISSIVE", encoding="UTF-8")
+        _csv_reader(spark, SOURCE_COLUMNS, multiline)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*" + DATA_FILE_SUFFIX)
         .csv(root)
@@ -247,7 +250,8 @@ def read_landing_folder(spark: SparkSession, root: str, listing: DataFrame | Non
     # Files with an unexpected header are few; their paths are grouped per header line.
     for row in other.groupBy("header").agg(F.collect_list("file_path").alias("paths")).collect():
         names = row["header"].split(",")
-        frame = _read_csv(spark, [f"{base}/{p}" for p in row["paths"]], len(names))
+        reader = _csv_reader(spark, [f"_c{i}" for i in range(len(names))], multiline)
+        frame = reader.csv([f"{base}/{p}" for p in row["paths"]])
         picked = {}
         for i, n in enumerate(names):
             c = _canonical(n)

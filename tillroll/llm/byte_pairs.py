@@ -1,7 +1,7 @@
 """Byte-level BPE with the merging done by recursive queries, one small database per task.
 
 A text is split into pieces by the vocabulary's pattern.  Each different piece
-becomes rows of (piece, position, token).  A recursive query joins neighbouring
+becomes rows of place (piece and position) and token.  A recursive query joins neighbouring
 tokens to the merge table and contracts each piece's leftmost pair of lowest
 rank until none is left.  Decoding joins ids to the vocabulary's bytes and puts
 them together in order.
@@ -29,27 +29,32 @@ STEPS = 24
 SHARE = 1 << 18
 #: Tokens decoded at a time.
 DECODE = 1 << 20
+#: Low bits of a token's place, which hold its position; those above hold the number of its piece.
+PLACE = 32
 
 MERGE = f"""
 WITH RECURSIVE parts AS (
-    SELECT piece, position, token, 0 AS step FROM state
+    SELECT place, token, 0::TINYINT AS step FROM state
     UNION ALL
     (
         WITH pairs AS (
-            SELECT piece, position, token, step,
-                   lead(position) OVER following AS next_position, lead(token) OVER following AS next_token
+            SELECT place, token, step, lag(place) OVER ordered AS before,
+                   lead(place) OVER ordered AS next_place, lead(token) OVER ordered AS next_token
             FROM parts WHERE step < {STEPS}
-            WINDOW following AS (PARTITION BY piece ORDER BY position)
+            WINDOW ordered AS (ORDER BY place)
         ), chosen AS (
-            SELECT piece, min({{'merged': merged, 'position': position, 'gone': next_position}}) AS pair
+            SELECT place >> {PLACE} AS piece, min((merged::BIGINT << {PLACE}) | (place & {(1 << PLACE) - 1})) AS pair
             FROM pairs JOIN merges ON token = left_token AND next_token = right_token
-            GROUP BY piece
+            WHERE place >> {PLACE} = next_place >> {PLACE}
+            GROUP BY 1
+        ), chosen_places AS (
+            SELECT piece, (piece << {PLACE}) | (pair & {(1 << PLACE) - 1}) AS chosen_place, (pair >> {PLACE})::INTEGER AS merged FROM chosen
         )
-        SELECT piece, position, CASE WHEN position = pair.position THEN pair.merged ELSE token END, step + 1
-        FROM pairs JOIN chosen USING (piece) WHERE position <> pair.gone
+        SELECT place, CASE WHEN place = chosen_place THEN merged ELSE token END, (step + 1)::TINYINT
+        FROM pairs JOIN chosen_places ON piece = place >> {PLACE} WHERE before IS DISTINCT FROM chosen_place
     )
-), last AS (SELECT piece, max(step) AS step FROM parts GROUP BY piece)
-SELECT piece, position, token, step FROM parts JOIN last USING (piece, step)
+), last AS (SELECT place >> {PLACE} AS piece, max(step) AS step FROM parts GROUP BY 1)
+SELECT place, token, step FROM parts JOIN last USING (step) WHERE piece = place >> {PLACE}
 """
 
 
@@ -67,11 +72,12 @@ class BytePairs:
         ]
         merges = pa.table(dict(zip(("left_token", "right_token", "merged"), map(pa.array, zip(*pairs, strict=True)), strict=True)))
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int64()), "hex": [token.hex() for token in ranks]})
+        merges = merges.cast(pa.schema([(name, pa.int32()) for name in merges.column_names]))
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self._db.register("given", table)
             self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self._db.unregister("given")
-        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece; a piece that is itself a token is that token."""
@@ -82,10 +88,10 @@ class BytePairs:
         shares = np.flatnonzero(np.diff(np.cumsum(lengths) // SHARE, prepend=-1)).tolist()
         for low, high in zip(shares, [*shares[1:], len(todo)], strict=True):
             part, sizes = todo[low:high], lengths[low:high]
+            positions = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             state = pa.table(
                 {
-                    "piece": np.repeat(part, sizes),
-                    "position": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
+                    "place": (np.repeat(np.array(part, np.int64), sizes) << PLACE) + positions,
                     "token": self._bytes[np.frombuffer(b"".join(pieces[i] for i in part), np.uint8)],
                 }
             )
@@ -93,11 +99,13 @@ class BytePairs:
                 self._db.register("state", state)
                 merged = self._db.sql(MERGE).to_arrow_table()
                 going = np.asarray(merged["step"]) == STEPS
-                done = merged.filter(pa.array(~going))
-                self._db.register("done", done)
-                for piece, ids in self._db.execute("SELECT piece, list(token ORDER BY position) FROM done GROUP BY piece").fetchall():
-                    out[piece] = ids
-                state = merged.filter(pa.array(going)).select(["piece", "position", "token"])
+                done = merged.filter(pa.array(~going)).sort_by("place")
+                piece = np.asarray(done["place"]) >> PLACE
+                starts = np.flatnonzero(np.diff(piece, prepend=-1))
+                # Without any piece, there is still one part, an empty one.
+                for own, ids in zip(piece[starts].tolist(), np.split(np.asarray(done["token"]), starts[1:]), strict=False):
+                    out[own] = ids.tolist()
+                state = merged.filter(pa.array(going)).select(["place", "token"])
         return out
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:

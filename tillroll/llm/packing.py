@@ -13,6 +13,7 @@ A null text is empty: it consists of the end token alone.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
@@ -30,6 +31,10 @@ from tillroll.llm.word_tokens import WordTable, flat
 END = 1
 #: Costs in padded tokens: a sequence of its own, and a document cut after a sentence or within one.
 PER_SEQUENCE, AFTER_SENTENCE, IN_SENTENCE = 64, 8, 64
+#: Bytes of text whose words are looked up together.
+TOGETHER = 1 << 20
+#: Small Latin letters, then any marks but an apostrophe, which can begin a part of its own.
+_SIMPLE = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -69,33 +74,74 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
     return cuts[::-1]
 
 
+def lowers_case(tokenizer: Tokenizer) -> bool:
+    return tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Ab") == "ab"
+
+
 def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
-    """Encodes many words as one text, which costs less per word and starts no threads.
+    """Encodes words by themselves, at less cost per word than one text each, and without starting threads.
 
-    A zero byte between blanks marks the end of each word if the vocabulary has
-    a token for it.  Words that hold a zero byte themselves are encoded alone.
+    Small Latin letters with marks behind them, which most words are, go
+    straight to the vocabulary's merges if the tokenizer parts the two.  Other
+    words are encoded as one text: a zero byte between blanks marks the end of
+    each, if the vocabulary has a token for it.  Words that hold a zero byte
+    themselves are encoded alone.
     """
 
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     mark = ids_of("\0")
+    sample = tokenizer.pre_tokenizer.pre_tokenize_str("word).") if tokenizer.pre_tokenizer else []
+    parted = [part for part, _ in sample] == ["word", ")."]
+    merges = tokenizer.model
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        joined = b" \0 ".join(words) + b" \0"
-        if len(mark) != 1 or joined.count(b"\0") != len(words):
+    @lru_cache(maxsize=4096)
+    def ids_behind(marks: str) -> list[int]:
+        return [token.id for token in merges.tokenize(marks)] if marks else []
+
+    def simple_ids(letters: str, marks: str) -> list[int]:
+        return [token.id for token in merges.tokenize(letters)] + ids_behind(marks)
+
+    def joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = b" \0 ".join(words) + b" \0"
+        if len(mark) != 1 or text.count(b"\0") != len(words):
             return flat([ids_of(word.decode()) for word in words])
-        ids = np.array(ids_of(joined.decode()), np.uint32)
+        ids = np.array(ids_of(text.decode()), np.uint32)
         ends = np.flatnonzero(ids == mark[0])
         return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
 
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [_SIMPLE.fullmatch(word) if parted else None for word in words]
+        others = [i for i, match in enumerate(found) if not match]
+        ids = [simple_ids(match[1].decode(), match[2].decode()) if match else [] for match in found]
+        if others:
+            own, counts = joined([words[i] for i in others])
+            for i, part in zip(others, np.split(own, np.cumsum(counts)[:-1]), strict=True):
+                ids[i] = part.tolist()
+        return flat(ids)
+
     return encode
 
 
 @lru_cache(maxsize=1)
-def _word_table(definition: str) -> WordTable:
-    """The table of a tokenizer, kept for the later tasks of the same Python process."""
-    return WordTable(word_encoder(Tokenizer.from_str(definition)), flag=lambda word: word[-1] in b".!?")
+def _word_table(definition: str) -> tuple[WordTable, bool]:
+    """The table of a tokenizer, kept for the later tasks of the same Python process, and whether case matters not."""
+    tokenizer = Tokenizer.from_str(definition)
+    return WordTable(word_encoder(tokenizer), flag=lambda word: word[-1] in b".!?"), lowers_case(tokenizer)
+
+
+def _together(doc_ids: list, texts: Iterator[bytes]) -> Iterator[list[tuple[int | None, bytes]]]:
+    """Documents whose words are looked up together: many short ones, or a long one."""
+    group, size = [], 0
+    for doc in zip(doc_ids, texts, strict=True):
+        group.append(doc)
+        size += len(doc[1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 class _Stream:
@@ -158,7 +204,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_table(definition)
+        table, lower = _word_table(definition)
         stream = _Stream(capacity, TaskContext.get().partitionId() << 40)
         fields = [name for name, _ in (column.split() for column in SCHEMA.split(", "))]
 
@@ -168,12 +214,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=fields)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"]), strict=True):
+            for group in _together(batch["doc_id"].to_pylist(), texts_of(batch["text"])):
                 # The tokenizer drops white space and never joins what it separates.
-                words = text.split()
-                codes = table.codes(words)
-                ends = np.cumsum(table.counts[codes])[table.flags[codes]]
-                stream.add(doc_id, np.append(table.ids(codes), np.uint32(END)), ends)
+                texts = [(text.lower() if lower else text).split() for _, text in group]
+                codes = table.codes([word for words in texts for word in words])
+                for (doc_id, _), own in zip(group, np.split(codes, np.cumsum([len(t) for t in texts])[:-1]), strict=True):
+                    ends = np.cumsum(table.counts[own])[table.flags[own]]
+                    stream.add(doc_id, np.append(table.ids(own), np.uint32(END)), ends)
                 if stream.size >= 128 * capacity:
                     yield batch_of(stream.cut(last=False))
         if stream.parts:

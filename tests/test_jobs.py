@@ -185,3 +185,24 @@ def test_lines_that_cannot_be_typed_are_quarantined(spark):
     expected = [(c, str(v)) for c, values in bad.items() for v in values]
     assert found == sorted([*expected, ("CustomerID", "x"), ("Quantity,InvoiceDate", "None")])
     assert tuple(warehouse.read("load_report").first()) == (len(rows), 2, len(found), 1)
+
+
+def test_erased_numbers_are_in_no_file_and_revenue_stays(spark, small_dir):
+    warehouse = new_warehouse(spark)
+    warehouse.write(retail_landing(spark, small_dir), "landing")
+    jobs.build_warehouse(warehouse, "landing")
+    revenue = "sum(if(is_cancellation, 0, cast(line_amount as decimal(18, 2))))"
+    before = warehouse.read("fact_order_lines").selectExpr("count(*)", revenue).first()
+    known = {r[0] for r in warehouse.read("dim_customers").select("customer_id").collect()}
+    assert jobs.erase_inactive_customers(warehouse) == []
+    assert warehouse.read("fact_order_lines").selectExpr("count(*)", revenue).first() == before
+    left = {r[0] for r in warehouse.read("dim_customers").select("customer_id").collect()}
+    assert left < known and "UNKNOWN" in left
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+    stored = [n for n in fs.list_names(spark, warehouse.root) if n.startswith(("landing", "dim_customers", "fact_order_lines"))]
+    for folder in stored:
+        numbers = files.parquet(f"{warehouse.root}/{folder}").selectExpr("cast(customer_id as string)").distinct().collect()
+        assert {r[0] or "UNKNOWN" for r in numbers} <= left
+    rows = rows_of_spark(warehouse.read("landing"))
+    jobs.erase_inactive_customers(warehouse)
+    assert rows_of_spark(warehouse.read("landing")) == rows

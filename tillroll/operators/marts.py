@@ -8,10 +8,10 @@ fact is a projection of staging, with no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import calendar_parts, is_weekend, latest_value, unknown_member
+from tillroll.functions.columns import calendar_parts, exact_sum, is_weekend, latest_value, unknown_member
 from tillroll.operators.cleaning import exclude_cancellations
 from tillroll.schema import FACT_COLUMNS
 
@@ -84,3 +84,49 @@ def fact_order_lines(stg: DataFrame) -> DataFrame:
         "line_amount",
         "is_cancellation",
     ).select(*FACT_COLUMNS)
+
+
+def dim_products_history(stg: DataFrame) -> DataFrame:
+    """One row per product and period of unchanged description and price, over the days it was sold.
+
+    A day's description is its latest one, and its price the highest, so that
+    discounts on large orders do not count.  A day without a value keeps the one
+    before.  Periods have no gaps: each lasts until the day before the next one
+    starts, and a value that returns later starts a new period.
+
+    Lines are first reduced to one row per product and day, so no window holds
+    more rows than the calendar has days.
+    """
+    days = (
+        exclude_cancellations(stg)
+        .groupBy("stock_code", "invoice_date_day")
+        .agg(latest_value("description", "invoice_date").alias("description"), F.max("unit_price").alias("unit_price"))
+    )
+    in_order = Window.partitionBy("stock_code").orderBy("invoice_date_day")
+    carried = days.withColumns({c: F.last(c, ignorenulls=True).over(in_order) for c in ("description", "unit_price")})
+    values = F.struct("description", "unit_price")
+    changed = F.lag("invoice_date_day").over(in_order).isNull() | ~F.lag(values).over(in_order).eqNullSafe(values)
+    starts = carried.withColumn("changed", changed).where("changed")
+    next_start = F.lead("invoice_date_day").over(in_order)
+    return starts.select(
+        "stock_code",
+        F.col("invoice_date_day").alias("valid_from"),
+        F.date_sub(next_start, 1).alias("valid_to"),
+        "description",
+        "unit_price",
+        next_start.isNull().alias("is_current"),
+    )
+
+
+def fact_invoices(stg: DataFrame) -> DataFrame:
+    """One row per invoice, cancellations included as invoices of their own: who, when, how much."""
+    return stg.groupBy("invoice_no").agg(
+        unknown_member(F.max("customer_id")).alias("customer_id"),
+        F.min("invoice_date").cast("date").alias("date_day"),
+        F.min("invoice_date").alias("invoice_date"),
+        F.bool_or("is_cancellation").alias("is_cancellation"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("stock_code").alias("n_products"),
+        F.sum("quantity").alias("units"),
+        F.coalesce(exact_sum("line_amount"), F.lit(0)).cast("double").alias("amount"),
+    )

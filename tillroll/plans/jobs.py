@@ -182,6 +182,22 @@ def build_warehouse(
     return counts
 
 
+def erase_inactive_customers(warehouse: Warehouse, keep_days: int = 90, table: str = "landing") -> list[str]:
+    """Remove inactive customers' numbers from the landing table, and rebuild all that is made from it.
+
+    Folders that held the replaced tables are deleted if this warehouse object
+    wrote them.  Those of earlier runs are returned, for whoever runs the job to delete: they
+    still hold the erased numbers.
+    """
+    tables = [table, *(name for name in MART_TABLES if warehouse.exists(name))]
+    before = [warehouse.folder_of(name) for name in tables]
+    rows = cleaning.erase_inactive_customers(warehouse.read(table), keep_days)
+    warehouse.write(rows, table, "replace", bucket_by=(landing_buckets(warehouse), cleaning.LINE_GROUP))
+    build_warehouse(warehouse, table)
+    warehouse.remove_outdated()
+    return [folder for folder in before if fs.exists(warehouse.spark, folder)]
+
+
 def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name) for name in ["stg_lines", *MART_TABLES]}
 

@@ -158,6 +158,13 @@ def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_frame(table.warehouse, update_marts(table))
 
 
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table after customers not seen for 90 days were made guests in it and in the marts."""
+    warehouse = with_existing_landing(spark, data_dir, "erase")
+    jobs.erase_inactive_customers(warehouse, keep_days=90)
+    return warehouse.read("landing")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -261,3 +268,11 @@ INCREMENTAL_MARTS_SQL = f"WITH merged_landing AS MATERIALIZED ({INCREMENTAL_LOAD
         _changes_sql("fact_order_lines", "order_line_id", FACT_ORDER_LINES_SQL, FACT_COLUMNS),
     ]
 )
+
+ERASE_INACTIVE_CUSTOMERS_SQL = """
+WITH seen AS (SELECT customer_id AS gone, CAST(max(invoice_date) AS DATE) AS day FROM retail_landing GROUP BY 1)
+SELECT * EXCLUDE (gone) REPLACE (CASE WHEN gone IS NULL THEN customer_id END AS customer_id)
+FROM retail_landing LEFT JOIN (
+    SELECT gone FROM seen WHERE date_diff('day', day, (SELECT CAST(max(invoice_date) AS DATE) FROM retail_landing)) > 90
+) ON gone = customer_id
+"""

@@ -83,6 +83,14 @@ def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_order_lines(staged(spark, data_dir))
 
 
+def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dim_products_history(staged(spark, data_dir))
+
+
+def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.fact_invoices(staged(spark, data_dir))
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     days = retail_landing(spark, data_dir).select(C.invoice_day("invoice_date").alias("invoice_date_day"))
     return marts.date_bounds(days)
@@ -322,3 +330,30 @@ def _quality_suite_sql() -> str:
 
 
 QUALITY_REPORT_SQL = _quality_suite_sql()
+
+DIM_PRODUCTS_HISTORY_SQL = f"""
+WITH days AS (
+    SELECT stock_code, invoice_date_day AS day, max(unit_price) AS price,
+           struct_extract(max({{'at': invoice_date, 'v': description}}) FILTER (WHERE description IS NOT NULL), 'v') AS text
+    FROM ({STG_LINES_SQL}) WHERE NOT is_cancellation GROUP BY 1, 2),
+carried AS (
+    SELECT stock_code, day, last_value(text IGNORE NULLS) OVER w AS description,
+           last_value(price IGNORE NULLS) OVER w AS unit_price, lag(day) OVER w AS before
+    FROM days WINDOW w AS (PARTITION BY stock_code ORDER BY day)),
+marked AS (
+    SELECT *, before IS NULL OR lag(description) OVER w IS DISTINCT FROM description
+           OR lag(unit_price) OVER w IS DISTINCT FROM unit_price AS starts
+    FROM carried WINDOW w AS (PARTITION BY stock_code ORDER BY day))
+SELECT stock_code, day AS valid_from, CAST(lead(day) OVER w - 1 AS DATE) AS valid_to, description, unit_price,
+       lead(day) OVER w IS NULL AS is_current
+FROM marked WHERE starts WINDOW w AS (PARTITION BY stock_code ORDER BY day)
+"""
+
+FACT_INVOICES_SQL = f"""
+SELECT invoice_no, coalesce(CAST(max(customer_id) AS VARCHAR), 'UNKNOWN') AS customer_id,
+       CAST(min(invoice_date) AS DATE) AS date_day, min(invoice_date) AS invoice_date,
+       bool_or(is_cancellation) AS is_cancellation, count(*) AS n_lines, count(DISTINCT stock_code) AS n_products,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(coalesce(sum(CAST(line_amount AS DECIMAL(18, 2))), 0) AS DOUBLE) AS amount
+FROM ({STG_LINES_SQL}) GROUP BY invoice_no
+"""

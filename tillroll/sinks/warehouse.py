@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.staging import staging_view_sql
+from tillroll.sources import fs
 
 # Write modes by the names the load jobs use.
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -24,6 +25,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"tillroll_{uuid.uuid4().hex[:10]}"
+        self._written: dict[str, str] = {}  # folder of each table that this object wrote
+        self._outdated: list[str] = []  # folders of tables that were replaced since
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
     def name(self, table: str) -> str:
@@ -48,7 +51,8 @@ class Warehouse:
 
         A replaced table keeps its rows until the new ones are written in full
         to a folder of their own; if writing fails, the old table stands.  The
-        old folder is left to the storage's own clean-up.
+        old folder stays until ``remove_outdated``, or is left to the storage's
+        own clean-up if another process wrote it.
 
         ``bucket_by`` = (n, columns) stores the table in n hash buckets of the
         columns, so that joins, aggregates and windows on exactly those
@@ -61,7 +65,7 @@ class Warehouse:
         target = f"{table}_{uuid.uuid4().hex[:8]}" if mode == "replace" else table
         path = self.location(target)
         if mode == "append" and self.exists(table):
-            path = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'").first()[1]
+            path = self.folder_of(table)
         writer = counted.write.format("parquet").mode(MODES[mode]).option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -72,8 +76,20 @@ class Warehouse:
         if target != table:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
             self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(table)}")
+            if table in self._written:
+                self._outdated.append(self._written[table])
+            self._written[table] = path
         return int(observation.get["n"])
 
+    def folder_of(self, table: str) -> str:
+        """Where the table's files lie."""
+        return self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'").first()[1]
+
+    def remove_outdated(self) -> None:
+        """Delete the folders of replaced tables that this object wrote itself."""
+        while self._outdated:
+            fs.delete_tree(self.spark, self._outdated.pop())
+
     def overwrite_partitions(self, df: DataFrame, table: str) -> None:
         """Replace the partitions that ``df`` has rows for; the table's other partitions stay."""
         setting = "spark.sql.sources.partitionOverwriteMode"

@@ -37,12 +37,13 @@ PAIRS_AT_ONCE = 8_000_000
 HELD_PAIRS, KNOWN_WORDS, TEXTS = 4_000_000, 300_000, 512
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_LOOSE = re.compile(r"\s | \s|^ | $")
 
 
 def words_of(text: str) -> list[str]:
     """The text cut at each space between two visible characters."""
-    return _CUT.split(text) if _LOOSE.search(text) else text.split(" ")
+    words = text.split(" ")
+    # In most texts each space is one, which is quicker to find out than to search for all cuts.
+    return words if all(words) and " ".join(map(str.strip, words)) == text else _CUT.split(text)
 
 
 def _byte_level() -> dict[str, int]:
@@ -64,6 +65,7 @@ class Aligner:
     def __init__(self, a_definition: str, b_model: bytes) -> None:
         self._a = Tokenizer.from_str(a_definition)
         self._a.encode_special_tokens = True
+        self._lossless = self._a.normalizer is None
         self._b = SentencePieceProcessor(model_proto=b_model)
         byte_of = _byte_level()
         entries = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
@@ -83,7 +85,9 @@ class Aligner:
         a = np.array(self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
         b = np.array(self._b.encode(text), np.int64)
         whole = b" " + text.encode()
-        if any(b"".join(map(own.__getitem__, ids)) != whole for own, ids in ((self._a_bytes, a), (self._b_bytes, b))):
+        # Without a normaliser, byte-level tokens always give the text back.
+        sides = [(self._b_bytes, b)] if self._lossless else [(self._a_bytes, a), (self._b_bytes, b)]
+        if any(b"".join(map(own.__getitem__, ids.tolist())) != whole for own, ids in sides):
             return None
         a_ends, b_ends = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
         # Between two neighbouring ends lies one A token and one B token, and no pair of tokens shares two such ranges.
@@ -107,8 +111,10 @@ class Aligner:
             if not group:
                 continue
             own = [words[i] for i in group]
-            *columns, ends = self.align(" ".join(own)) or [np.zeros(1, np.int64)]
-            word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, own)), np.int64, len(own)) + 1)
+            text = " ".join(own)
+            *columns, ends = self.align(text) or [np.zeros(1, np.int64)]
+            sizes = map(len, own if text.isascii() else map(str.encode, own))
+            word_ends = np.cumsum(np.fromiter(sizes, np.int64, len(own)) + 1)
             cuts = np.searchsorted(ends, word_ends) + 1
             if ends[-1] != word_ends[-1] or (ends[cuts - 1] != word_ends).any():
                 half = len(group) // 2

@@ -8,6 +8,8 @@ fact is a projection of staging, with no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,22 @@ def dim_date(stg: DataFrame) -> DataFrame:
     return with_calendar_parts(spine).withColumn("is_weekend", is_weekend("date_day"))
 
 
+def fiscal_calendar(calendar: DataFrame, first_month: int = 4, holidays: Sequence[str] = ()) -> DataFrame:
+    """Fiscal year, quarter and month of each ``date_day``, and whether it is one of the listed holidays.
+
+    A fiscal year is named for the calendar year in which it starts.
+    """
+    day = F.col("date_day")
+    shifted = F.add_months(day, 1 - first_month)  # the fiscal year's first month becomes January
+    return calendar.select(
+        "date_day",
+        F.year(shifted).cast("long").alias("fiscal_year"),
+        F.quarter(shifted).cast("long").alias("fiscal_quarter"),
+        F.month(shifted).cast("long").alias("fiscal_month"),
+        F.date_format(day, "yyyy-MM-dd").isin(list(holidays)).alias("is_holiday"),
+    )
+
+
 def fact_order_lines(stg: DataFrame) -> DataFrame:
     """Invoice-line fact: staging rows, customer key as text, cancellations kept as negative lines."""
     return stg.select(

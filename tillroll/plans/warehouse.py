@@ -87,6 +87,24 @@ def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_products_history(staged(spark, data_dir))
 
 
+# Public holidays in England within the span of the data.
+HOLIDAYS = [
+    "2021-04-02",
+    "2021-04-05",
+    "2021-05-03",
+    "2021-05-31",
+    "2021-08-30",
+    "2021-12-27",
+    "2021-12-28",
+    "2022-01-03",
+]
+
+
+def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar by fiscal years that start in April."""
+    return marts.fiscal_calendar(marts.dim_date(staged(spark, data_dir)), first_month=4, holidays=HOLIDAYS)
+
+
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_invoices(staged(spark, data_dir))
 
@@ -357,3 +375,10 @@ SELECT invoice_no, coalesce(CAST(max(customer_id) AS VARCHAR), 'UNKNOWN') AS cus
        CAST(coalesce(sum(CAST(line_amount AS DECIMAL(18, 2))), 0) AS DOUBLE) AS amount
 FROM ({STG_LINES_SQL}) GROUP BY invoice_no
 """
+
+FISCAL_CALENDAR_SQL = f"""
+WITH d AS (SELECT date_day, CAST(year(date_day) AS BIGINT) AS y, CAST(month(date_day) AS BIGINT) AS m FROM ({DIM_DATE_SQL}))
+SELECT date_day, CASE WHEN m >= 4 THEN y ELSE y - 1 END AS fiscal_year, (m + 8) % 12 // 3 + 1 AS fiscal_quarter,
+       (m + 8) % 12 + 1 AS fiscal_month, strftime(date_day, '%Y-%m-%d') IN {tuple(HOLIDAYS)} AS is_holiday
+FROM d
+"""

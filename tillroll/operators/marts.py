@@ -148,3 +148,57 @@ def fact_invoices(stg: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.coalesce(exact_sum("line_amount"), F.lit(0)).cast("double").alias("amount"),
     )
+
+
+def fact_customer_months(stg: DataFrame) -> DataFrame:
+    """Each identified customer at every month's end, from their first sale to the last month of the data.
+
+    Orders and revenue so far, days since the latest order, and the country
+    that ``dim_customers`` would have shown.  Later lines never change earlier
+    months.
+
+    An active month's figures hold until the customer's next active month, so
+    idle months are filled in without joining a calendar.  Windows per customer
+    hold one row per month, whatever the customer's volume.
+    """
+    last_month = stg.agg(F.trunc(F.max("invoice_date_day"), "month")).scalar()
+    sale = ~F.col("is_cancellation")
+    seen_in = F.when(F.col("country").isNotNull(), F.struct(F.col("invoice_date").alias("at"), "country"))
+    per_invoice = (
+        stg.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "invoice_no", F.trunc("invoice_date_day", "month").alias("month"))
+        .agg(
+            F.min(F.when(sale, F.trunc("invoice_date_day", "month"))).alias("sale_month"),
+            exact_sum(F.when(sale, F.col("line_amount"))).alias("revenue"),
+            F.max(F.when(sale, F.col("invoice_date_day"))).alias("last_order"),
+            F.max(seen_in).alias("seen_in"),
+        )
+        .withColumn("first_month", F.min("sale_month").over(Window.partitionBy("customer_id", "invoice_no")))
+    )
+    per_month = per_invoice.groupBy("customer_id", "month").agg(
+        F.count_if(F.col("sale_month") == F.col("first_month")).alias("n_orders"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_order").alias("last_order"),
+        F.max("seen_in").alias("seen_in"),
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = per_month.select(
+        "customer_id",
+        "month",
+        F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last_month).alias("until"),
+        F.sum("n_orders").over(so_far).alias("n_orders"),
+        F.sum("revenue").over(so_far).alias("revenue"),
+        F.max("last_order").over(so_far).alias("last_order"),
+        F.max("seen_in").over(so_far).alias("seen_in"),
+    ).where(F.col("last_order").isNotNull())
+    months = F.sequence("month", "until", F.make_ym_interval(F.lit(0), F.lit(1)))
+    every_month = standing.withColumn("held", F.explode(months)).withColumn("month_end", F.last_day("held"))
+    return every_month.select(
+        "customer_id",
+        "month_end",
+        F.col("n_orders").cast("long"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        F.datediff("month_end", "last_order").cast("long").alias("days_since_order"),
+        F.col("seen_in.country").alias("country"),
+    )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import exact_sum
+
 _CUST, _CODE, _TS = "customer_id", "stock_code", "invoice_date"
 
 KEYED_COLUMNS = [_CUST, _CODE, _TS, "order_line_id", "quantity", "is_cancellation"]
@@ -168,3 +170,36 @@ def allocate_cancellations_fifo(stg: DataFrame) -> DataFrame:
         (m_k - m_prev).cast("long").alias("matched_units"),
         (F.col("cancelled_units") - (m_k - m_prev)).cast("long").alias("unmatched_units"),
     )
+
+
+def returns_by_customer(lines: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per identified customer, what they bought and cancelled, and the share of cancelled units with an earlier sale.
+
+    ``lines`` are keyed lines with their ``line_amount``.  A cancellation line
+    counts as matched as a whole if ``match_cancellations`` finds a sale for it.
+    ``matched_share`` is null for a customer without cancelled units.  Every
+    side of the joins but the cancellation lines has one row per customer.
+    """
+    cancelled = F.col("is_cancellation")
+
+    def total(amount, of):
+        return F.coalesce(F.sum(F.when(of, amount)), F.lit(0))
+
+    def amount_total(of):
+        return F.coalesce(exact_sum(F.when(of, F.col("line_amount"))), F.lit(0)).cast("double")
+
+    totals = lines.where(F.col(_CUST).isNotNull()).groupBy(_CUST).agg(
+        total(F.col("quantity"), ~cancelled).cast("long").alias("units_bought"),
+        amount_total(~cancelled).alias("amount_bought"),
+        total(-F.col("quantity"), cancelled).cast("long").alias("units_cancelled"),
+        (F.lit(0.0) - amount_total(cancelled)).alias("amount_cancelled"),
+    )
+    matched = match_cancellations(lines, window_days).where(F.col("sale_order_line_id").isNotNull())
+    matched_units = (
+        lines.where(cancelled)
+        .join(matched.select(F.col("cancel_order_line_id").alias("order_line_id")), "order_line_id", "left_semi")
+        .groupBy(_CUST)
+        .agg((-F.sum("quantity")).alias("matched"))
+    )
+    share = F.coalesce(F.col("matched"), F.lit(0)) / F.nullif(F.col("units_cancelled"), F.lit(0))
+    return totals.join(matched_units, _CUST, "left").select(*totals.columns, share.alias("matched_share"))

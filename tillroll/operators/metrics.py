@@ -7,9 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import exact_sum, money
+from tillroll.functions.columns import (
+    exact_sum,
+    invoice_day,
+    is_cancellation,
+    line_amount,
+    money,
+    parse_invoice_time,
+    parse_price,
+    parse_quantity,
+)
 from tillroll.operators.cleaning import dedup_with_counts
-from tillroll.schema import LINEAGE
+from tillroll.schema import LINEAGE, SOURCE_COLUMNS
 from tillroll.sources.landing import late_line_days, list_raw_files
 
 
@@ -110,3 +119,32 @@ def sales_amount(c: str = "line_amount"):
 def cancelled_amount(c: str = "line_amount"):
     """Exact amount of a line when it is a cancellation, else null."""
     return F.when(F.col("is_cancellation"), money(c))
+
+
+def revenue_restatements(scanned: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per invoice day, its revenue as known one day later, a week later, and now.
+
+    A line arrives on the UTC date of the first file that held it, so a copy
+    sent again changes nothing.  ``n_late_lines`` counts lines that arrived
+    more than one day after their own day.  Cancellations are left out.
+    """
+    arrived = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at")).cast("date")
+    files = listing.select(F.col("file_path").alias(LINEAGE), arrived.alias("arrived"))
+    sales = scanned.where(~is_cancellation("InvoiceNo")).join(files, LINEAGE)
+    lines = sales.groupBy(*SOURCE_COLUMNS).agg(F.min("arrived").alias("arrived"))
+    typed = lines.select(
+        invoice_day(parse_invoice_time("InvoiceDate")).alias("date_day"),
+        line_amount(parse_quantity("Quantity"), parse_price("UnitPrice")).alias("line_amount"),
+        "arrived",
+    ).withColumn("delay", F.datediff("arrived", "date_day"))
+
+    def revenue(known=None):
+        amount = F.col("line_amount") if known is None else F.when(known, F.col("line_amount"))
+        return F.coalesce(exact_sum(amount), F.lit(0)).cast("double")
+
+    return typed.groupBy("date_day").agg(
+        revenue(F.col("delay") <= 1).alias("revenue_next_day"),
+        revenue(F.col("delay") <= 7).alias("revenue_week"),
+        revenue().alias("revenue_final"),
+        F.count_if(F.col("delay") > 1).cast("long").alias("n_late_lines"),
+    )

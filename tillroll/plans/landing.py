@@ -54,6 +54,11 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.late_rows_report(raw_scan(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's revenue was the next day and a week later."""
+    return metrics.revenue_restatements(raw_scan(spark, data_dir), landed_files(spark, data_dir))
+
+
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rename_columns(invoice_lines(spark, data_dir))
 
@@ -216,6 +221,22 @@ SELECT source_file,
 FROM d GROUP BY source_file
 """
 
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH first_copies AS (
+    SELECT {', '.join(SOURCE_COLUMNS)}, min(CAST(f.modified_at AT TIME ZONE 'UTC' AS DATE)) AS arrived
+    FROM ({SCANNED_ROWS_SQL}) r JOIN landed_files f ON f.file_path = r.source_file GROUP BY ALL),
+     l AS (
+    SELECT CAST(strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS DATE) AS date_day, arrived,
+           CAST(round(CAST(Quantity AS DOUBLE) * CAST(UnitPrice AS DOUBLE) * 100.0, 0) / 100.0 AS DECIMAL(18, 2)) AS amount
+    FROM first_copies WHERE NOT coalesce(starts_with(InvoiceNo, 'C'), false))
+SELECT date_day,
+       CAST(coalesce(sum(amount) FILTER (WHERE arrived <= date_day + 1), 0) AS DOUBLE) AS revenue_next_day,
+       CAST(coalesce(sum(amount) FILTER (WHERE arrived <= date_day + 7), 0) AS DOUBLE) AS revenue_week,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue_final,
+       CAST(count(*) FILTER (WHERE arrived > date_day + 1) AS BIGINT) AS n_late_lines
+FROM l GROUP BY date_day
+"""
+
 RENAME_COLUMNS_SQL = """
 SELECT InvoiceNo AS invoice_no, StockCode AS stock_code, Description AS description, Quantity AS quantity,
        InvoiceDate AS invoice_date, UnitPrice AS unit_price, CustomerID AS customer_id, Country AS country,

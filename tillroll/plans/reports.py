@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, marts, matching, reports, segments, sketches
+from tillroll.operators import baskets, marts, matching, recommendations, reports, segments, sketches
 from tillroll.plans.tables import retail_landing
 from tillroll.plans.warehouse import STAGING_ROWS_SQL, staged
 from tillroll.session import shared_dir
@@ -94,6 +94,13 @@ def allocate_cancellations_fifo(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.allocate_cancellations_fifo(keyed_lines(spark, data_dir))
 
 
+def returns_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each identified customer bought and cancelled, and how much of it has a sale within 90 days before."""
+    shared_dir(spark)
+    lines = staged(spark, data_dir).where("customer_id IS NOT NULL").select(*matching.KEYED_COLUMNS, "line_amount")
+    return matching.returns_by_customer(lines.checkpoint(), window_days=90)
+
+
 def basket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (invoice, product) pairs of sales lines, computed once and checkpointed to shared storage."""
     shared_dir(spark)
@@ -120,6 +127,21 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.demand_forecast(retail_landing(spark, data_dir), horizon=4)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each identified customer that they have not bought yet, likeliest first."""
+    baskets_once = basket_rows(spark, data_dir)
+    owned = recommendations.owned_products(retail_landing(spark, data_dir)).checkpoint()
+    return recommendations.recommendations_of(owned, baskets_once, k=10)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identified customer's chance of buying again within 30 days after the last day of the data."""
+    shared_dir(spark)
+    return recommendations.propensities_of(
+        recommendations.purchase_history(retail_landing(spark, data_dir), horizon_days=30).checkpoint()
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the view retail_landing
 # ---------------------------------------------------------------------------
@@ -277,6 +299,20 @@ SELECT c.order_line_id AS cancel_order_line_id, m.sale_order_line_id,
 FROM c LEFT JOIN m ON m.cancel_order_line_id = c.order_line_id AND m.rn = 1
 """
 
+RETURNS_BY_CUSTOMER_SQL = f"""
+WITH matches AS ({MATCH_CANCELLATIONS_SQL}),
+     l AS (SELECT s.*, CAST(line_amount AS DECIMAL(18, 2)) AS amount, m.sale_order_line_id IS NOT NULL AS is_matched
+           FROM ({STAGING_ROWS_SQL}) s LEFT JOIN matches m ON m.cancel_order_line_id = s.order_line_id
+           WHERE customer_id IS NOT NULL)
+SELECT customer_id,
+       CAST(coalesce(sum(quantity) FILTER (WHERE NOT is_cancellation), 0) AS BIGINT) AS units_bought,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT is_cancellation), 0) AS DOUBLE) AS amount_bought,
+       CAST(coalesce(-sum(quantity) FILTER (WHERE is_cancellation), 0) AS BIGINT) AS units_cancelled,
+       CAST(coalesce(-sum(amount) FILTER (WHERE is_cancellation), 0) AS DOUBLE) AS amount_cancelled,
+       coalesce(-sum(quantity) FILTER (WHERE is_matched), 0) / CAST(nullif(units_cancelled, 0) AS DOUBLE) AS matched_share
+FROM l GROUP BY customer_id
+"""
+
 FREQUENT_PRODUCT_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT invoice_no, stock_code FROM retail_landing WHERE NOT is_cancellation),
      n AS (SELECT count(DISTINCT invoice_no) AS n FROM b),

@@ -100,6 +100,11 @@ HOLIDAYS = [
 ]
 
 
+def fact_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identified customer's standing at each month's end."""
+    return marts.fact_customer_months(staged(spark, data_dir))
+
+
 def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar by fiscal years that start in April."""
     return marts.fiscal_calendar(marts.dim_date(staged(spark, data_dir)), first_month=4, holidays=HOLIDAYS)
@@ -382,3 +387,23 @@ SELECT date_day, CASE WHEN m >= 4 THEN y ELSE y - 1 END AS fiscal_year, (m + 8)
        (m + 8) % 12 + 1 AS fiscal_month, strftime(date_day, '%Y-%m-%d') IN {tuple(HOLIDAYS)} AS is_holiday
 FROM d
 """
+
+FACT_CUSTOMER_MONTHS_SQL = f"""
+WITH l AS (SELECT * FROM ({STAGING_ROWS_SQL}) WHERE customer_id IS NOT NULL),
+     s AS (SELECT * FROM l WHERE NOT is_cancellation),
+     ends AS (
+    SELECT customer_id, last_day(CAST(m AS DATE)) AS month_end
+    FROM (SELECT customer_id, date_trunc('month', min(invoice_date)) AS first_month FROM s GROUP BY 1) c,
+         generate_series(c.first_month, (SELECT date_trunc('month', max(invoice_date)) FROM retail_landing),
+                         INTERVAL 1 MONTH) t(m)),
+     o AS (
+    SELECT e.customer_id, e.month_end, CAST(count(DISTINCT invoice_no) AS BIGINT) AS n_orders,
+           CAST(coalesce(sum(CAST(line_amount AS DECIMAL(18, 2))), 0) AS DOUBLE) AS revenue,
+           CAST(date_diff('day', max(invoice_date_day), e.month_end) AS BIGINT) AS days_since_order
+    FROM ends e JOIN s ON s.customer_id = e.customer_id AND s.invoice_date_day <= e.month_end GROUP BY 1, 2),
+     c AS (
+    SELECT e.customer_id, e.month_end, struct_extract(max({{'at': invoice_date, 'v': country}}), 'v') AS country
+    FROM ends e JOIN l ON l.customer_id = e.customer_id AND l.invoice_date_day <= e.month_end
+    WHERE country IS NOT NULL GROUP BY 1, 2)
+SELECT o.*, c.country FROM o LEFT JOIN c USING (customer_id, month_end)
+"""

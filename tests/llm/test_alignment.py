@@ -87,3 +87,14 @@ def test_perfect_hash_numbers_every_key_once():
         keys = np.random.default_rng(n).choice(1 << 40, n, replace=False)
         index = PerfectHash(build(keys))
         assert sorted(index.numbers(keys)) == list(range(n)) and index.size == n
+
+
+def test_ids_equal_those_of_the_libraries_on_whole_texts(files):
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    rng = np.random.default_rng(5)
+    parts = ["it's", "I'LL", " ", "  ", "\n", "\t", " ", "42", "x1", "é", "漢字", "🎉", "<|endoftext|>", "...", "-", "the", "ing"]
+    texts = ["".join(rng.choice(parts, 3000)) for _ in range(20)] + [" ".join(rng.choice(parts, 1500)) for _ in range(20)]
+    for text in [*texts, *filter(None, TEXTS), "a" + " " * 1_000_000 + "b"]:
+        assert aligner._a_ids(text) == aligner._a.encode(text, add_special_tokens=False).ids
+        assert aligner._b_ids(text) == aligner._b.encode(text)

@@ -12,15 +12,18 @@ words.  A word is then aligned by itself, once for all its occurrences.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillroll.llm.perfect_hashing import PerfectHash, build
@@ -35,6 +38,8 @@ BRANCHES = 64
 PAIRS_AT_ONCE = 8_000_000
 #: Pairs that a task holds before it passes their counts on, words that it remembers, and texts it takes together.
 HELD_PAIRS, KNOWN_WORDS, TEXTS = 4_000_000, 300_000, 512
+#: Words that the sentencepiece vocabulary encodes at once.
+TOGETHER = 256
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -53,6 +58,33 @@ def _byte_level() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: How byte-level vocabularies split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The faster library gives up on runs of blanks of some hundred thousand characters.
+LONG_BLANKS = re.compile(r"\s{10000}")
+
+
+def _by_ranks(definition: str, entries: list[bytes]) -> Encoding | None:
+    """The vocabulary in a faster library, or None if it does more than merge bytes in the order of its ids."""
+    parts = json.loads(definition)
+    split, model = parts["pre_tokenizer"] or {}, parts["model"]
+    plain = (
+        parts["normalizer"] is None
+        and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True)
+        and model["type"] == "BPE"
+        and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+    if not plain:
+        return None
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merged = [model["vocab"]["".join(merge)] for merge in merges]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    ranks = {entries[i]: i for i in range(256 + len(merged))}
+    return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """The different values in order; sorting makes use of parts that are sorted already."""
     values = np.sort(values, kind="stable")
@@ -74,16 +106,29 @@ class Aligner:
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces
         ]
+        self._a_ranks = _by_ranks(a_definition, self._a_bytes)
         self._lengths = [np.array(list(map(len, tokens)), np.int64) for tokens in (self._a_bytes, self._b_bytes)]
         self.sizes = len(self._a_bytes), len(self._b_bytes)
 
+    def _a_ids(self, text: str) -> list[int]:
+        if self._a_ranks is None or LONG_BLANKS.search(text):
+            return self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._a_ranks.encode_ordinary(text)
+
+    def _b_ids(self, text: str) -> list[int]:
+        """The ids of the text, taken in parts of some words each, as the library slows down on long texts."""
+        words = words_of(text)
+        if len(words) <= TOGETHER:
+            return self._b.encode(text)
+        parts = [" ".join(words[low : low + TOGETHER]) for low in range(0, len(words), TOGETHER)]
+        return list(chain.from_iterable(self._b.encode(parts, num_threads=1)))
+
     def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Per link, in order: A id, B id, what ends with it (1: the A token, 2: the B token, 3: both), and where.
 
         None if the tokens' bytes are not those of the text after one space.
         """
-        a = np.array(self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
-        b = np.array(self._b.encode(text), np.int64)
+        a, b = np.array(self._a_ids(" " + text), np.int64), np.array(self._b_ids(text), np.int64)
         whole = b" " + text.encode()
         # Without a normaliser, byte-level tokens always give the text back.
         sides = [(self._b_bytes, b)] if self._lossless else [(self._a_bytes, a), (self._b_bytes, b)]

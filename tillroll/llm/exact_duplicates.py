@@ -1,11 +1,11 @@
-"""Exact duplicates through an extendible-hash index kept on shared files.
-
-Every text has a 64-bit key.  A directory of buckets is addressed by the
-leading bits of the key: it starts with one bucket and doubles wherever a
-bucket holds more than ``bucket_bytes`` of different texts.  Within a bucket
-texts are compared byte by byte, so texts whose keys collide form a chain with
-one link each.  The links are written to the shared folder in key order, and
-documents look up theirs.
+"""Exact duplicates: equal texts are grouped, and the links to what stays are stored in buckets.
+
+Copies are found by grouping on the whole text, which combines them before the
+shuffle.  The links, one per different text, are written to the shared folder in
+the order of an extendible-hash directory: addressed by the leading bits of a
+64-bit key, it starts with one bucket and splits those that hold more than
+``bucket_bytes`` of different texts.  The directory orders the stored links and
+does not decide which texts are equal.  Documents look up theirs by key and digest.
 
 Texts are equal when they agree after lower-casing A-Z.  A null text counts as
 empty.  Each row stays or goes by its own text, whatever other rows bear its

@@ -1,9 +1,10 @@
 """Lines that many documents share, dropped everywhere but in the last document that has them.
 
-Hashes of long lines are range-partitioned and sorted by line and document, so
-each line's first row names the document that keeps it.  A line held by very
-many documents spreads over several ranges, whose summaries combine.  What goes
-back to a document is a bitmap of the lines it keeps, not text.
+Digests of long lines are range-partitioned by line and document.  Each range
+sums up its lines (how many documents, and the last of them), and the summaries
+of a line that spreads over several ranges combine, so a line held by very many
+documents is never one task's work.  Documents then learn the digests they lose
+and turn them into a bitmap of the lines they keep.
 
 Lines are compared without ASCII white space at their ends and with A-Z
 lower-cased.  A null text is one empty line.  Rows sharing a ``doc_id`` are one
@@ -21,25 +22,28 @@ from tillroll.llm.quality_rules import BLANKS
 BITS = 32
 
 
-def _line_hashes(lines: Column, min_chars: int) -> Column:
-    """Per line the hash of its key, or null for a short line."""
+def _line_digests(lines: Column, min_chars: int) -> Column:
+    """Per line the 128-bit digest of its key, or null for a short line.
+
+    Among a trillion different lines, 64 bits would make some look equal.
+    """
 
     def hashed(line: Column) -> Column:
         key = F.btrim(line, F.lit(BLANKS))
-        return F.when(F.char_length(key) >= min_chars, F.xxhash64(lower_ascii(key)))
+        return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(lower_ascii(key).cast("binary"))))
 
     return F.transform(lines, hashed)
 
 
 def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Per document that loses lines: ``loser_id`` and the hashes of those lines."""
+    """Per document that loses lines: ``loser_id`` and the digests of those lines."""
     lines = F.split(F.col("text"), "\n")
     rows = docs.where("doc_id is not null").select(
-        "doc_id", F.explode(F.array_distinct(F.array_compact(_line_hashes(lines, min_chars)))).alias("line")
+        "doc_id", F.explode(F.array_distinct(F.array_compact(_line_digests(lines, min_chars)))).alias("line")
     )
-    ordered = rows.repartitionByRange("line", "doc_id").sortWithinPartitions("line", F.desc("doc_id"))
     shared = (
-        ordered.groupBy("line")
+        rows.repartitionByRange("line", "doc_id")
+        .groupBy("line")
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
@@ -65,7 +69,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
     marked = split.join(drops, split["doc_id"] == drops["loser_id"], "left")
     stays = F.transform(
-        _line_hashes(F.col("lines"), min_chars), lambda h: ~F.coalesce(F.array_contains("dropped", h), F.lit(False))
+        _line_digests(F.col("lines"), min_chars), lambda h: ~F.coalesce(F.array_contains("dropped", h), F.lit(False))
     )
     return marked.select("doc_id", "lines", F.when(F.col("dropped").isNotNull(), _bitmap(stays)).alias("keep"))
 

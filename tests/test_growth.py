@@ -34,6 +34,17 @@ def _buckets(warehouse, table):
     return int(described.where("col_name = 'Num Buckets'").first()[1])
 
 
+def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
+    handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
+    arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")
+    for epoch, day in enumerate(["2021-11-02", "2021-11-03"]):
+        lines = _raw_lines(spark, 3).withColumn("InvoiceDate", F.lit(f"{day} 10:15:00"))
+        handler(lines.select(*SOURCE_COLUMNS, arrival), epoch)
+    files = handler._earlier(2, ["2021-11-03", "2021-11-04"]).inputFiles()
+    assert files and all("/day=2021-11-03/" in f for f in files)
+    assert handler._earlier(2, ["2021-11-04"]) is None
+
+
 def test_moved_files_get_their_names_and_times(spark, tmp_path):
     (tmp_path / "a").write_text("made up for the test")
     fs.move_files(spark, str(tmp_path / "new"), [(str(tmp_path / "a"), str(tmp_path / "new" / "b, c"), 1_600_000_000_000)])

@@ -34,6 +34,17 @@ def _buckets(warehouse, table):
     return int(described.where("col_name = 'Num Buckets'").first()[1])
 
 
+@pytest.fixture
+def few_lines_a_task(monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10)
+
+
+def test_a_large_load_gets_more_buckets(spark, tmp_path, few_lines_a_task):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert jobs.load_good_lines(warehouse, _raw_lines(spark, 200), _listing(spark)).n_written == 200
+    assert _buckets(warehouse, "landing") == 20
+
+
 def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
     arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")

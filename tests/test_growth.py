@@ -45,6 +45,13 @@ def test_a_large_load_gets_more_buckets(spark, tmp_path, few_lines_a_task):
     assert _buckets(warehouse, "landing") == 20
 
 
+def test_erasing_in_a_large_table_gets_more_buckets(spark, tmp_path, few_lines_a_task):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write(cleaning.clean_lines(_raw_lines(spark, 200)), "landing")
+    jobs.erase_inactive_customers(warehouse)
+    assert _buckets(warehouse, "landing") == 20 and warehouse.read("landing").count() == 200
+
+
 def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
     arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")

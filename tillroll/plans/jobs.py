@@ -181,7 +181,7 @@ def erase_inactive_customers(warehouse: Warehouse, keep_days: int = 90, table: s
     before = [warehouse.folder_of(name) for name in tables]
     lines = warehouse.read(table)
     buckets = cleaning.partitions_for(warehouse.spark, lines.count())
-    rows = cleaning.erase_inactive_customers(lines, keep_days)
+    rows = cleaning.erase_inactive_customers(lines, keep_days).repartition(buckets, *cleaning.LINE_GROUP)
     warehouse.write(rows, table, "replace", bucket_by=(buckets, cleaning.LINE_GROUP))
     build_warehouse(warehouse, table)
     warehouse.remove_outdated()

@@ -52,6 +52,12 @@ def test_erasing_in_a_large_table_gets_more_buckets(spark, tmp_path, few_lines_a
     assert _buckets(warehouse, "landing") == 20 and warehouse.read("landing").count() == 200
 
 
+def test_restatements_of_many_lines_are_dealt_over_more_tasks(spark, few_lines_a_task):
+    report = revenue_restatements(_raw_lines(spark, 200), _listing(spark))
+    assert ", 20), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+    assert [r.revenue_final for r in report.collect()] == [1000.0]
+
+
 def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
     arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")

@@ -17,7 +17,7 @@ from tillroll.functions.columns import (
     parse_price,
     parse_quantity,
 )
-from tillroll.operators.cleaning import dedup_with_counts
+from tillroll.operators.cleaning import dedup_with_counts, partitions_for
 from tillroll.schema import LINEAGE, SOURCE_COLUMNS
 from tillroll.sources.landing import late_line_days, list_raw_files
 
@@ -130,8 +130,10 @@ def revenue_restatements(scanned: DataFrame, listing: DataFrame) -> DataFrame:
     """
     arrived = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at")).cast("date")
     files = listing.select(F.col("file_path").alias(LINEAGE), arrived.alias("arrived"))
-    sales = scanned.where(~is_cancellation("InvoiceNo")).join(files, LINEAGE)
-    lines = sales.groupBy(*SOURCE_COLUMNS).agg(F.min("arrived").alias("arrived"))
+    sales = scanned.where(~is_cancellation("InvoiceNo")).join(F.broadcast(files), LINEAGE)
+    # Copies are rare: dealing the lines out first, over enough tasks, keeps every grouping small.
+    dealt = sales.repartition(partitions_for(scanned.sparkSession, scanned.count()), *SOURCE_COLUMNS)
+    lines = dealt.groupBy(*SOURCE_COLUMNS).agg(F.min("arrived").alias("arrived"))
     typed = lines.select(
         invoice_day(parse_invoice_time("InvoiceDate")).alias("date_day"),
         line_amount(parse_quantity("Quantity"), parse_price("UnitPrice")).alias("line_amount"),

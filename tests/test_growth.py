@@ -58,6 +58,18 @@ def test_restatements_of_many_lines_are_dealt_over_more_tasks(spark, few_lines_a
     assert [r.revenue_final for r in report.collect()] == [1000.0]
 
 
+def test_lines_of_new_files_are_found_without_a_shuffle(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write(spark.createDataFrame([], LANDING_SCHEMA), "landing_base")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = GrowingLanding(warehouse).lines_in(_raw_lines(spark, 3), _listing(spark))
+        assert "hashpartitioning" not in fresh._jdf.queryExecution().toString() and fresh.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
     arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import unknown_member
+from tillroll.functions.columns import parse_invoice_time, unknown_member
 from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.staging import stg_lines
@@ -95,18 +95,23 @@ class GrowingLanding:
         """The cleaned rows that the table does not hold yet."""
         cleaned = clean_lines(landing.scan_rows(fresh))
         current = self.table().withColumn("day", F.col("invoice_date").cast("date"))
-        # One row per day of the calendar: small whatever the number of lines.
-        days = cleaned.select(F.col("invoice_date").cast("date").alias("day")).distinct()
+        # One row per day of the calendar: small whatever the number of lines.  Taken from the rows
+        # as they were read, so that they are not cleaned twice.
+        days = landing.scan_rows(fresh).select(parse_invoice_time("InvoiceDate").cast("date").alias("day")).distinct()
         near = current.join(F.broadcast(days), "day", "left_semi")
         return cleaned.join(near, same_line(cleaned, near), "left_anti")
 
+    def lines_in(self, raw_lines: DataFrame, files: DataFrame) -> DataFrame:
+        """The raw lines of the given files.  Files are few beside their lines: only their names are sent around."""
+        return raw_lines.join(F.broadcast(files.select(F.col("file_path").alias(LINEAGE))), LINEAGE, "left_semi")
+
     def stage(self, raw_lines: DataFrame, listing: DataFrame) -> str | None:
         """Write what a run adds where no reader sees it; the run's name, or None without new files."""
         files = self._new_files(raw_lines, listing).checkpoint()
         if files.isEmpty():
             return None
         run = uuid.uuid4().hex[:12]
-        fresh = raw_lines.join(files.select(F.col("file_path").alias(LINEAGE)), LINEAGE, "left_semi")
+        fresh = self.lines_in(raw_lines, files)
         self._new_lines(fresh).select(*LANDING_COLUMNS).write.parquet(f"{self.staging}/{run}")
         added = self.spark.read.schema(LANDING_SCHEMA).parquet(f"{self.staging}/{run}").groupBy(F.col(LINEAGE).alias("file_path"))
         counted = files.join(added.agg(F.count(F.lit(1)).alias("n_rows")), "file_path", "left").fillna(0, "n_rows")

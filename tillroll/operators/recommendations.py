@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +140,8 @@ def propensities_of(history: DataFrame) -> DataFrame:
         return now.select("customer_id", F.lit(0.5).alias("buy_probability"))
     features = VectorAssembler(inputCols=_FEATURES, outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="bought", regParam=0.001).fit(features.transform(past))
-    return model.transform(features.transform(now)).select(
-        "customer_id", vector_to_array("probability")[1].alias("buy_probability")
-    )
+    # Scored from the coefficients: the fitted model holds on to its session, which cannot always be sent to tasks.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(_FEATURES, model.coefficients):
+        margin = margin + F.col(name) * F.lit(float(weight))
+    return now.select("customer_id", (1 / (1 + F.exp(-margin))).alias("buy_probability"))

@@ -70,6 +70,22 @@ def test_lines_of_new_files_are_found_without_a_shuffle(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_cleaned_lines_are_compared_with_the_table_where_they_lie(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    known = _raw_lines(spark, 3).withColumns({"Description": F.lit(None).cast("string"), "CustomerID": F.lit(None).cast("string")})
+    warehouse.write(cleaning.clean_lines(known), "landing_base")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = GrowingLanding(warehouse)._new_lines(known.unionByName(_raw_lines(spark, 5)).unionByName(_raw_lines(spark, 5)))
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "(day" not in line]
+        assert len(moved) == 2, plan  # the new lines once, the table's once
+        assert new.count() == 5 and new.where("description is null").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
     handler = NewLines(spark, str(tmp_path), lambda lines, epoch: None)
     arrival = F.struct(F.lit(1).cast("long").alias("at"), F.lit(FILE).alias("path")).alias("arrival")

@@ -8,7 +8,7 @@ table by name, such as the staging view, sees both.  A run
 2. cleans their rows together, exactly as a full load would, so that copies
    shared by two new files keep the smaller path;
 3. drops every cleaned row equal to a row already in the table, comparing only
-   rows of the invoice days that the new rows touch;
+   rows of the invoice days that the new rows touch, where cleaning left them;
 4. stages the rest and the list of merged files, each in one Spark job;
 5. commits the whole run by renaming its one folder.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import parse_invoice_time, unknown_member
 from tillroll.operators import marts
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import LINE_GROUP, LINE_HASH, hashed_clean_lines
 from tillroll.operators.staging import stg_lines
 from tillroll.schema import LANDING_COLUMNS, LANDING_SCHEMA, LINE_FIELDS, LINEAGE
 from tillroll.sinks.warehouse import Warehouse
@@ -37,10 +37,15 @@ MERGED_FILES = "file_path string, modified_at timestamp, n_rows long"
 
 
 def same_line(left: DataFrame, right: DataFrame):
-    """Equal in all eight line fields, nulls equal."""
-    condition = F.lit(True)
+    """Equal in all eight line fields, nulls equal.
+
+    Lines are looked up by ``LINE_HASH`` alone, so both sides may stay in its
+    partitions; the fields are then compared one by one.  They are not compared
+    with ``eqNullSafe``, which would make them keys of the join as well.
+    """
+    condition = left[LINE_HASH] == right[LINE_HASH]
     for c in LINE_FIELDS:
-        condition = condition & left[c].eqNullSafe(right[c])
+        condition = condition & F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
     return condition
 
 
@@ -93,12 +98,12 @@ class GrowingLanding:
 
     def _new_lines(self, fresh: DataFrame) -> DataFrame:
         """The cleaned rows that the table does not hold yet."""
-        cleaned = clean_lines(landing.scan_rows(fresh))
+        cleaned = hashed_clean_lines(landing.scan_rows(fresh))
         current = self.table().withColumn("day", F.col("invoice_date").cast("date"))
         # One row per day of the calendar: small whatever the number of lines.  Taken from the rows
         # as they were read, so that they are not cleaned twice.
         days = landing.scan_rows(fresh).select(parse_invoice_time("InvoiceDate").cast("date").alias("day")).distinct()
-        near = current.join(F.broadcast(days), "day", "left_semi")
+        near = current.join(F.broadcast(days), "day", "left_semi").withColumn(LINE_HASH, F.xxhash64(*LINE_GROUP))
         return cleaned.join(near, same_line(cleaned, near), "left_anti")
 
     def lines_in(self, raw_lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -278,6 +278,27 @@ def test_packing_loses_no_token(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_accented_words_go_straight_to_the_merges():
+    from types import SimpleNamespace
+
+    from tokenizers import Tokenizer
+
+    tokenizer, texts = Tokenizer.from_file(_file("word_bpe_49k.json")), []
+
+    def encode_batch_fast(batch, **options):
+        texts.extend(batch)
+        return tokenizer.encode_batch_fast(batch, **options)
+
+    watched = SimpleNamespace(
+        encode_batch_fast=encode_batch_fast, pre_tokenizer=tokenizer.pre_tokenizer, model=tokenizer.model
+    )
+    words = ["\u00e9t\u00e9.", "\u00e0", "stra\u00dfe,", "\u00ff\u00f1###", "word", "a).", "n\u00f6"]
+    ids, counts = packing.word_encoder(watched)([word.encode() for word in words])
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert texts == ["\0"]
+
+
 def test_cuts_prefer_document_ends():
     assert packing.choose_cuts([0, 90, 100, 190, 200], [0, 64, 0, 64, 0], 100) == [0, 2, 4]
 

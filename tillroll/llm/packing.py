@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from codecs import charmap_decode
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,8 +34,12 @@ END = 1
 PER_SEQUENCE, AFTER_SENTENCE, IN_SENTENCE = 64, 8, 64
 #: Bytes of text whose words are looked up together.
 TOGETHER = 1 << 20
-#: Small Latin letters, then any marks but an apostrophe, which can begin a part of its own.
-_SIMPLE = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+#: Small Latin letters, accented ones included, then any marks but an apostrophe, which can begin a part of its own.
+_SIMPLE = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+#: The character that stands for each byte in a byte-level vocabulary.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTED]
+_CHARACTERS = "".join(chr(byte if byte in _PRINTED else 256 + _OTHERS.index(byte)) for byte in range(256))
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -45,7 +50,7 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
 
     ``positions`` rise from 0 in steps of at most ``capacity``.
     """
-    cost, back = [0] * len(positions), [0] * len(positions)
+    worth, back = [0], [0]  # per cut, the least cost up to it plus its position, and the cut before it
     places = np.array(positions)
     exact = defaultdict(list)  # per cut, the earlier cuts at a distance that needs no padding
     for length in (1 << k for k in range(capacity.bit_length()) if PER_SEQUENCE < 1 << k < capacity):
@@ -53,21 +58,22 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
         hits = np.flatnonzero(places[at] == places - length)
         for j, i in zip(hits.tolist(), at[hits].tolist(), strict=True):
             exact[j].append(i)
-    reach: deque[int] = deque()  # cuts within reach, their cost + position rising
+    reach: deque[int] = deque()  # cuts within reach, their worth rising
     for j in range(1, len(positions)):
-        here = positions[j]
-        worth = cost[j - 1] + positions[j - 1]
-        while reach and cost[reach[-1]] + positions[reach[-1]] >= worth:
+        here, latest = positions[j], worth[-1]
+        while reach and worth[reach[-1]] >= latest:
             reach.pop()
         reach.append(j - 1)
         while here - positions[reach[0]] > capacity:
             reach.popleft()
         best = reach[0]
-        least = cost[best] + positions[best] + capacity - here
-        for i in exact.get(j, ()):
-            if cost[i] < least:
-                best, least = i, cost[i]
-        cost[j], back[j] = least + PER_SEQUENCE + penalties[j], best
+        least = worth[best] + capacity - here
+        if j in exact:
+            for i in exact[j]:
+                if worth[i] - positions[i] < least:
+                    best, least = i, worth[i] - positions[i]
+        worth.append(least + PER_SEQUENCE + penalties[j] + here)
+        back.append(best)
     cuts = [len(positions) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
@@ -92,16 +98,16 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarr
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     mark = ids_of("\0")
-    sample = tokenizer.pre_tokenizer.pre_tokenize_str("word).") if tokenizer.pre_tokenizer else []
-    parted = [part for part, _ in sample] == ["word", ")."]
+    sample = tokenizer.pre_tokenizer.pre_tokenize_str("w\u00f6rd).") if tokenizer.pre_tokenizer else []
+    parted = [part for part, _ in sample] == [charmap_decode("w\u00f6rd".encode(), "strict", _CHARACTERS)[0], ")."]
     merges = tokenizer.model
 
-    @lru_cache(maxsize=4096)
-    def ids_behind(marks: str) -> list[int]:
-        return [token.id for token in merges.tokenize(marks)] if marks else []
+    @lru_cache(maxsize=1 << 18)  # the same letters come with different marks
+    def part_ids(part: bytes) -> list[int]:
+        return [token.id for token in merges.tokenize(charmap_decode(part, "strict", _CHARACTERS)[0])]
 
-    def simple_ids(letters: str, marks: str) -> list[int]:
-        return [token.id for token in merges.tokenize(letters)] + ids_behind(marks)
+    def simple_ids(letters: bytes, marks: bytes) -> list[int]:
+        return part_ids(letters) + part_ids(marks) if marks else part_ids(letters)
 
     def joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = b" \0 ".join(words) + b" \0"
@@ -114,7 +120,7 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarr
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [_SIMPLE.fullmatch(word) if parted else None for word in words]
         others = [i for i, match in enumerate(found) if not match]
-        ids = [simple_ids(match[1].decode(), match[2].decode()) if match else [] for match in found]
+        ids = [simple_ids(*match.groups()) if match else [] for match in found]
         if others:
             own, counts = joined([words[i] for i in others])
             for i, part in zip(others, np.split(own, np.cumsum(counts)[:-1]), strict=True):
@@ -160,20 +166,19 @@ class _Stream:
 
     def cut(self, last: bool) -> Iterator[tuple]:
         """Pieces of the sequences chosen; unless it is the ``last`` time, the final two sequences stay in the stream."""
-        positions, penalties = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-        base = 0
+        penalties = np.full(self.size + 1, -1, np.int8)  # of a cut at each place; below 0 where none may be
+        base, bounds = 0, [(0, 0)]
         for _, start, total, ids, ends in self.parts:
             size = len(ids)
-            inner = np.unique(np.concatenate([ends, np.arange(0, size, self.capacity // 8)]))
-            inner = inner[(inner > 0) & (inner < size)]
-            positions += [base + inner, [base + size]]
-            penalties += [
-                np.where(np.isin(inner, ends), AFTER_SENTENCE, IN_SENTENCE),
-                [0 if start + size == total else IN_SENTENCE],
-            ]
+            penalties[base : base + size : self.capacity // 8] = IN_SENTENCE
+            penalties[ends + base] = AFTER_SENTENCE
             base += size
-        places = np.concatenate(positions).tolist()
-        chosen = [places[i] for i in choose_cuts(places, np.concatenate(penalties).tolist(), self.capacity)]
+            bounds.append((base, 0 if start + size == total else IN_SENTENCE))
+        at, price = np.array(bounds).T
+        penalties[at] = price
+        places = np.flatnonzero(penalties >= 0)
+        cuts = choose_cuts(places.tolist(), penalties[places].tolist(), self.capacity)
+        chosen = places[cuts].tolist()
         if not last:
             chosen = chosen[:-2]
         parts, self.parts, self.size = self.parts, [], 0
@@ -184,7 +189,7 @@ class _Stream:
                 while base + done >= chosen[k + 1]:
                     k += 1
                 piece = ids[done : chosen[k + 1] - base]
-                crc = zlib.crc32(piece.astype("<u4").tobytes())
+                crc = zlib.crc32(piece.astype("<u4", copy=False))
                 yield doc_id, start + done, len(piece), crc, total, self.sequence + k, base + done - chosen[k]
                 done += len(piece)
             if done < len(ids):

@@ -25,6 +25,7 @@ from tillroll.llm import (
     quality_scores,
     repeated_lines,
     token_counts,
+    word_tokens,
 )
 
 LONG = " ".join(f"word{i}" for i in range(300))
@@ -299,6 +300,22 @@ def test_accented_words_go_straight_to_the_merges():
     assert texts == ["\0"]
 
 
+def test_a_full_word_table_keeps_words_that_came_again():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return word_tokens.flat([[len(word), int(word[1:])] for word in words])
+
+    table = word_tokens.WordTable(encode, max_words=8, flag=lambda word: word.endswith(b"0"))
+    for n in range(50):
+        words = [b"w7", b"w%d" % (100 + n), b"w20"]
+        codes = table.codes(words)
+        assert table.ids(codes).tolist() == [2, 7, 4, 100 + n, 3, 20]
+        assert table.flags[codes].tolist() == [False, n % 10 == 0, True]
+    assert len(encoded) == len(set(encoded)) == 52
+
+
 def test_cuts_prefer_document_ends():
     assert packing.choose_cuts([0, 90, 100, 190, 200], [0, 64, 0, 64, 0], 100) == [0, 2, 4]
 

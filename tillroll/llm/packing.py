@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from codecs import charmap_decode
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
@@ -34,8 +35,11 @@ END = 1
 PER_SEQUENCE, AFTER_SENTENCE, IN_SENTENCE = 64, 8, 64
 #: Bytes of text whose words are looked up together.
 TOGETHER = 1 << 20
-#: Small Latin letters, accented ones included, then any marks but an apostrophe, which can begin a part of its own.
-_SIMPLE = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+#: Per line: small Latin letters, accented ones included, then any marks but an apostrophe, which can begin a part
+#: of its own; both are empty if the line holds anything else.
+_SIMPLE = re.compile(rb"^(?:((?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++)([!-&(-/:-@\[-`{-~]*+)|.*)$", re.MULTILINE)
+#: Parts of words whose ids are kept.
+KEPT_PARTS = 1 << 18
 #: The character that stands for each byte in a byte-level vocabulary.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTED]
@@ -102,12 +106,13 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarr
     parted = [part for part, _ in sample] == [charmap_decode("w\u00f6rd".encode(), "strict", _CHARACTERS)[0], ")."]
     merges = tokenizer.model
 
-    @lru_cache(maxsize=1 << 18)  # the same letters come with different marks
-    def part_ids(part: bytes) -> list[int]:
-        return [token.id for token in merges.tokenize(charmap_decode(part, "strict", _CHARACTERS)[0])]
+    class Parts(dict):  # the same letters come with different marks
+        def __missing__(self, part: bytes) -> bytes:
+            text = charmap_decode(part, "strict", _CHARACTERS)[0]
+            ids = self[part] = array("I", [token.id for token in merges.tokenize(text)]).tobytes()
+            return ids
 
-    def simple_ids(letters: bytes, marks: bytes) -> list[int]:
-        return part_ids(letters) + part_ids(marks) if marks else part_ids(letters)
+    parts = Parts()
 
     def joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = b" \0 ".join(words) + b" \0"
@@ -118,14 +123,18 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarr
         return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [_SIMPLE.fullmatch(word) if parted else None for word in words]
-        others = [i for i, match in enumerate(found) if not match]
-        ids = [simple_ids(*match.groups()) if match else [] for match in found]
+        if not parted:
+            return joined(words)
+        if len(parts) > KEPT_PARTS:
+            parts.clear()
+        found = _SIMPLE.findall(b"\n".join(words))
+        ids = [parts[letters] + parts[marks] if marks else parts[letters] if letters else b"" for letters, marks in found]
+        others = [i for i, (letters, _) in enumerate(found) if not letters]
         if others:
             own, counts = joined([words[i] for i in others])
             for i, part in zip(others, np.split(own, np.cumsum(counts)[:-1]), strict=True):
-                ids[i] = part.tolist()
-        return flat(ids)
+                ids[i] = part.astype(np.uint32, copy=False).tobytes()
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     return encode
 

@@ -1,7 +1,7 @@
 """Token ids of words, looked up in a table that encodes each different word once.
 
-A table is emptied when it is full, so memory is bounded however many different
-words a corpus has.
+A full table forgets the words that did not come again, so memory is bounded
+however many different words a corpus has, and common words are encoded once.
 """
 
 from __future__ import annotations
@@ -46,22 +46,30 @@ class WordTable:
         self._n_ids = 0
         self._ids = np.zeros(1 << 16, np.uint32)
         self.counts, self._first = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
-        self.flags = np.zeros(1 << 14, bool)
+        self.flags, self._again = np.zeros(1 << 14, bool), np.zeros(1 << 14, bool)
+
+    def _forget(self) -> None:
+        """Keeps the words asked for again since the last time, at most half of a full table."""
+        kept = np.flatnonzero(self._again[: len(self._index)])[: self._max_words // 2]
+        words = list(self._index)
+        ids, counts, flags = self.ids(kept), self.counts[kept], self.flags[kept]
+        self._clear()
+        self._index.update(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        self._store(ids, counts, flags)
 
     @staticmethod
     def _room(values: np.ndarray, n: int) -> np.ndarray:
         """``values`` with space for ``n`` entries; doubling keeps the copying in proportion."""
         return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, len(values)), values.dtype)])
 
-    def _add(self, new: list) -> None:
+    def _store(self, ids: np.ndarray, counts: np.ndarray, flags: np.ndarray) -> None:
         """Fills the rows of the words numbered last."""
-        ids, counts = self._encode(new)
-        low, high = len(self._index) - len(new), len(self._index)
+        low, high = len(self._index) - len(counts), len(self._index)
         end = self._n_ids + len(ids)
         self.counts, self._first = self._room(self.counts, high), self._room(self._first, high)
-        self.flags, self._ids = self._room(self.flags, high), self._room(self._ids, end)
-        self.counts[low:high] = counts
-        self.flags[low:high] = np.fromiter(map(self._flag, new), bool, len(new))
+        self.flags, self._again = self._room(self.flags, high), self._room(self._again, high)
+        self._ids = self._room(self._ids, end)
+        self.counts[low:high], self.flags[low:high] = counts, flags
         self._first[low:high] = self._n_ids + np.cumsum(counts) - counts
         self._ids[self._n_ids : end] = ids
         self._n_ids = end
@@ -69,15 +77,17 @@ class WordTable:
     def codes(self, words: list) -> np.ndarray:
         """The rows of the words in the table, adding words that are new; valid until the next call."""
         if len(self._index) > self._max_words:
-            self._clear()
+            self._forget()
         known = len(self._index)
         codes = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
         if len(self._index) > known:
             try:
-                self._add(list(islice(reversed(self._index), len(self._index) - known))[::-1])
+                new = list(islice(reversed(self._index), len(self._index) - known))[::-1]
+                self._store(*self._encode(new), np.fromiter(map(self._flag, new), bool, len(new)))
             except BaseException:
                 self._clear()
                 raise
+        self._again[codes[codes < known]] = True
         return codes
 
     def ids(self, codes: np.ndarray) -> np.ndarray:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillroll.operators import recommendations
+from tillroll.operators import cleaning, recommendations
 from tillroll.operators.baskets import baskets
 from tillroll.plans import landing, reports
 from tillroll.plans.tables import retail_landing
@@ -55,6 +56,21 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > 3 * popular_hits and hits > 0.4 * sum(map(len, later.values()))
 
 
+def test_more_purchases_are_dealt_over_more_tasks(spark, monkeypatch):
+    lines, _ = made_up_shoppers()
+    df = spark.createDataFrame(lines, COLUMNS).cache()
+    owned = recommendations.owned_products(df)
+    expected = recommendations.recommendations_of(owned, baskets(df), k=5).collect()
+    monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 1000)
+    result = recommendations.recommendations_of(owned, baskets(df), k=5)
+    tasks = -(-10 * owned.count() // 1000)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8
+    assert re.search(rf"hashpartitioning\(customer_id#\d+L?, {tasks}\)", plan)
+    assert re.search(rf"hashpartitioning\(customer_id#\d+L?, stock_code#\d+, {tasks}\)", plan)
+    assert {(r.customer_id, r.stock_code) for r in result.collect()} == {(r.customer_id, r.stock_code) for r in expected}
+
+
 def test_customers_without_links_get_best_sellers_they_lack(spark):
     day = dt.datetime(2021, 3, 1)
     lines = [

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import pair_counts
-from tillroll.operators.cleaning import exclude_cancellations
+from tillroll.operators.cleaning import exclude_cancellations, partitions_for
 
 _FEATURES = ["_orders", "_recent_orders", "_recency", "_tenure"]
+#: Candidate products to expect for each product that a customer has, for dealing them over tasks.
+LINKED_PER_OWNED = 10
 
 
 def owned_products(landing: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def recommendations_of(owned: DataFrame, basket_rows: DataFrame, k: int = 10, po
     ``popular`` best-selling products; a customer who has nearly all of them
     may get fewer than ``k`` products.
 
-    ``owned`` is read three times and ``basket_rows`` four times; materialise both.
+    ``owned`` is read four times and ``basket_rows`` four times; materialise both.
     """
     n_invoices = basket_rows.agg(F.count_distinct("invoice_no").cast("double")).scalar()
     shares = basket_rows.groupBy("stock_code").agg((F.count(F.lit(1)) / n_invoices).alias("share"))
@@ -76,11 +78,18 @@ def recommendations_of(owned: DataFrame, basket_rows: DataFrame, k: int = 10, po
         F.explode(F.slice(F.array_except(best_sellers, F.col("has")), 1, k)).alias("stock_code"),
         F.lit(0.0).alias("gain"),
     )
-    linked = owned.join(product_links(basket_rows), "stock_code").select(
-        "customer_id", F.col("other").alias("stock_code"), "gain"
+    # A customer's gains are added up in one task, and tasks hold a bounded number of customers' products.
+    # The links are a few per product of the catalogue, so they go to every task.
+    tasks = partitions_for(owned.sparkSession, LINKED_PER_OWNED * owned.count())
+    linked = (
+        owned.repartition(tasks, "customer_id")
+        .join(F.broadcast(product_links(basket_rows)), "stock_code")
+        .groupBy("customer_id", F.col("other").alias("stock_code"))
+        .agg(F.sum("gain").alias("gain"))
     )
     scored = (
         linked.unionByName(lacking)
+        .repartition(tasks, "customer_id", "stock_code")
         .groupBy("customer_id", "stock_code")
         .agg(F.sum("gain").alias("gain"))
         .join(owned, ["customer_id", "stock_code"], "left_anti")

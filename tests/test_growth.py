@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning
 from tillroll.operators.metrics import revenue_restatements
 from tillroll.plans import jobs
-from tillroll.plans.incremental import GrowingLanding
+from tillroll.plans.incremental import GrowingLanding, update_marts
 from tillroll.schema import LANDING_SCHEMA, SOURCE_COLUMNS
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import fs
@@ -104,3 +104,25 @@ def test_moved_files_get_their_names_and_times(spark, tmp_path):
     assert (tmp_path / "new" / "b, c").stat().st_mtime == 1_600_000_000
     with pytest.raises(Exception, match="could not move|does not exist"):
         fs.move_files(spark, str(tmp_path / "new"), [(str(tmp_path / "none"), str(tmp_path / "new" / "d"), 0)])
+
+
+def _fact_files(warehouse):
+    return len(warehouse.read("fact_order_lines").inputFiles())
+
+
+def test_facts_of_a_day_are_written_and_updated_by_few_tasks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write(cleaning.clean_lines(_raw_lines(spark, 50)), "landing_base")
+    table = GrowingLanding(warehouse)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.build_warehouse(warehouse, "landing", partition_by={"fact_order_lines": ["date_day"]})
+        assert _fact_files(warehouse) == 1
+        # A cheaper line of every invoice, which comes before the one that is there, and ten new invoices.
+        more = _raw_lines(spark, 60).withColumns({"UnitPrice": F.lit("1.5"), "source_file": F.lit("s1/2021-11-03.csv")})
+        table.merge(more, _listing(spark))
+        facts = update_marts(table)[-1]
+        assert (facts.n_rows, facts.n_inserted, facts.n_updated) == (110, 60, 50)
+        assert _fact_files(warehouse) == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -88,8 +88,11 @@ def fiscal_calendar(calendar: DataFrame, first_month: int = 4, holidays: Sequenc
     )
 
 
-def fact_order_lines(stg: DataFrame) -> DataFrame:
-    """Invoice-line fact: staging rows, customer key as text, cancellations kept as negative lines."""
+def fact_order_lines(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Invoice-line fact: staging rows, customer key as text, cancellations kept as negative lines.
+
+    The columns ``keep`` of the staging rows follow those of the fact.
+    """
     return stg.select(
         "order_line_id",
         "invoice_no",
@@ -101,7 +104,8 @@ def fact_order_lines(stg: DataFrame) -> DataFrame:
         "unit_price",
         "line_amount",
         "is_cancellation",
-    ).select(*FACT_COLUMNS)
+        *keep,
+    ).select(*FACT_COLUMNS, *keep)
 
 
 def dim_products_history(stg: DataFrame) -> DataFrame:

@@ -22,14 +22,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import parse_invoice_time, unknown_member
 from tillroll.operators import marts
-from tillroll.operators.cleaning import LINE_GROUP, LINE_HASH, hashed_clean_lines
-from tillroll.operators.staging import stg_lines
-from tillroll.schema import LANDING_COLUMNS, LANDING_SCHEMA, LINE_FIELDS, LINEAGE
+from tillroll.operators.cleaning import LINE_HASH, hashed_clean_lines, partitions_for
+from tillroll.operators.staging import by_day_part, files_per_day, stg_lines
+from tillroll.schema import FACT_COLUMNS, LANDING_COLUMNS, LANDING_SCHEMA, LINE_FIELDS, LINEAGE
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import fs, landing
 
@@ -103,7 +103,7 @@ class GrowingLanding:
         # One row per day of the calendar: small whatever the number of lines.  Taken from the rows
         # as they were read, so that they are not cleaned twice.
         days = landing.scan_rows(fresh).select(parse_invoice_time("InvoiceDate").cast("date").alias("day")).distinct()
-        near = current.join(F.broadcast(days), "day", "left_semi").withColumn(LINE_HASH, F.xxhash64(*LINE_GROUP))
+        near = current.join(F.broadcast(days), "day", "left_semi").withColumn(LINE_HASH, F.xxhash64("invoice_no", "invoice_date"))
         return cleaned.join(near, same_line(cleaned, near), "left_anti")
 
     def lines_in(self, raw_lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -178,14 +178,33 @@ def _merge_rows(warehouse: Warehouse, table: str, key: str, rows: DataFrame) ->
     return MartChange(table, warehouse.read(table).count(), inserted, updated)
 
 
-def _replace_days(warehouse: Warehouse, table: str, key: str, rows: DataFrame, days: DataFrame) -> MartChange:
-    """Replace the partitions of the given days in a table stored by ``date_day``; other days are not touched."""
-    rows, stored = rows.checkpoint(), warehouse.read(table)
-    inserted, updated = _compare(rows, stored.join(F.broadcast(days), "date_day", "left_semi"), key)
-    if inserted or updated:
-        # A day's rows go to few files, and a large day to several tasks.
-        warehouse.overwrite_partitions(rows.hint("rebalance", "date_day"), table)
-    return MartChange(table, warehouse.read(table).count(), inserted, updated)
+def _replace_days(warehouse: Warehouse, table: str, rows: DataFrame, days: DataFrame) -> MartChange:
+    """Make the facts of the given days again from their landing rows; other days' partitions are not touched.
+
+    The stored facts are dealt out together with the landing rows, so one
+    shuffle serves to number the lines, to compare them with what was stored
+    and to write them by day.
+    """
+    stored = warehouse.read(table)
+    before = stored.join(F.broadcast(days.select("date_day")), "date_day", "left_semi")
+    before = before.select("date_day", "invoice_no", "stock_code", F.struct(*FACT_COLUMNS).alias("stored"))
+    both = rows.withColumn("date_day", F.col("invoice_date").cast("date")).unionByName(before, allowMissingColumns=True)
+    tasks = partitions_for(warehouse.spark, days.agg(F.sum("n_lines")).first()[0] or 0)
+    dealt = by_day_part(both.withColumn("is_stored", F.col("stored").isNotNull()), days, tasks)
+    within = ["part", "is_stored"]
+    facts = marts.fact_order_lines(stg_lines(dealt, within, ["stored"]), [*within, "stored"])
+
+    key = F.coalesce("stored.order_line_id", "order_line_id")
+    same_key = F.max("stored").over(Window.partitionBy("part", key))
+    old = F.when(F.col("order_line_id").isNotNull(), same_key)
+    compared = facts.withColumn("old", old).where("not is_stored")
+    inserted = F.col("old").isNull()
+    changed = ~inserted & ~F.struct(*FACT_COLUMNS).eqNullSafe(F.col("old"))
+    observation = Observation(f"changes_{uuid.uuid4().hex[:6]}")
+    counts = [F.count_if(inserted).alias("inserted"), F.count_if(changed).alias("updated")]
+    warehouse.overwrite_partitions(compared.observe(observation, *counts), table)
+    found = observation.get
+    return MartChange(table, warehouse.read(table).count(), int(found["inserted"]), int(found["updated"]))
 
 
 def update_marts(landing_table: GrowingLanding) -> list[MartChange]:
@@ -205,18 +224,19 @@ def update_marts(landing_table: GrowingLanding) -> list[MartChange]:
         return [MartChange(table, warehouse.read(table).count(), 0, 0) for table in keys]
 
     new, rows = landing_table.lines_of(runs), landing_table.table()
-    customers = new.select(unknown_member("customer_id").alias("customer")).distinct()
-    theirs = rows.join(customers, unknown_member(rows["customer_id"]) == F.col("customer"), "left_semi")
-    products = rows.join(new.select("stock_code").distinct(), "stock_code", "left_semi")
-    days = new.select(F.col("invoice_date").cast("date").alias("date_day")).distinct().checkpoint()
-    touched = rows.withColumn("date_day", F.col("invoice_date").cast("date")).join(F.broadcast(days), "date_day", "left_semi")
-    calendar = warehouse.read("dim_date").select("date_day").unionByName(days).withColumnRenamed("date_day", "invoice_date_day")
+    # Lines are summed up before the customers and products in question are picked: only sums are moved.
+    named = new.select(unknown_member("customer_id").alias("customer_id")).distinct()
+    customers = marts.dim_customers(stg_lines(rows)).join(named, "customer_id", "left_semi")
+    products = marts.dim_products(stg_lines(rows)).join(new.select("stock_code").distinct(), "stock_code", "left_semi")
+    touched = new.select(F.col("invoice_date").cast("date").alias("date_day")).distinct()
+    days = files_per_day(rows).join(F.broadcast(touched), "date_day", "left_semi").checkpoint()
+    calendar = warehouse.read("dim_date").select("date_day").unionByName(days.select("date_day"))
 
     changes = [
-        _merge_rows(warehouse, "dim_customers", keys["dim_customers"], marts.dim_customers(stg_lines(theirs))),
-        _merge_rows(warehouse, "dim_products", keys["dim_products"], marts.dim_products(stg_lines(products))),
-        _merge_rows(warehouse, "dim_date", keys["dim_date"], marts.dim_date(calendar)),
-        _replace_days(warehouse, "fact_order_lines", keys["fact_order_lines"], marts.fact_order_lines(stg_lines(touched)), days),
+        _merge_rows(warehouse, "dim_customers", keys["dim_customers"], customers),
+        _merge_rows(warehouse, "dim_products", keys["dim_products"], products),
+        _merge_rows(warehouse, "dim_date", keys["dim_date"], marts.dim_date(calendar.withColumnRenamed("date_day", "invoice_date_day"))),
+        _replace_days(warehouse, "fact_order_lines", rows, days),
     ]
     for run in runs:
         fs.mkdirs(spark, f"{landing_table.in_marts}/{run}")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import cleaning, marts, quality
 from tillroll.operators.quality import QualityCheckFailed
+from tillroll.operators.staging import by_day_part, files_per_day, stg_lines
 from tillroll.schema import LINEAGE
 from tillroll.session import run_dir
 from tillroll.sinks.warehouse import Warehouse
@@ -144,6 +145,13 @@ def load_good_lines(warehouse: Warehouse, raw_lines: DataFrame, listing: DataFra
     return loaded
 
 
+def staged_by_day(lines: DataFrame) -> DataFrame:
+    """Staging rows of landing rows, each day's in the few tasks that write them to its partition."""
+    tasks = cleaning.partitions_for(lines.sparkSession, lines.count())
+    dated = lines.withColumn("date_day", F.col("invoice_date").cast("date"))
+    return stg_lines(by_day_part(dated, files_per_day(lines), tasks, "left"), ["part"])
+
+
 def build_warehouse(
     warehouse: Warehouse,
     landing_table: str = "landing",
@@ -161,7 +169,9 @@ def build_warehouse(
     layout = partition_by or {}
 
     def build(name: str) -> tuple[str, int]:
-        return name, warehouse.write(MART_BUILDERS[name](stg), name, "replace", layout.get(name))
+        by_day = name == "fact_order_lines" and layout.get(name) == ["date_day"]
+        rows = staged_by_day(warehouse.read(landing_table)) if by_day else stg
+        return name, warehouse.write(MART_BUILDERS[name](rows), name, "replace", layout.get(name))
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         counts = dict(pool.map(build, MART_TABLES))

@@ -126,3 +126,11 @@ def test_facts_of_a_day_are_written_and_updated_by_few_tasks(spark, tmp_path):
         assert _fact_files(warehouse) == 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_listing_opens_each_file_once(spark, tmp_path):
+    (tmp_path / "s1").mkdir()
+    (tmp_path / FILE).write_text("InvoiceNo,StockCode\n")
+    listing = jobs.take_listing(spark, str(tmp_path))
+    (tmp_path / FILE).write_text("StockCode,InvoiceNo\n")
+    assert listing.first().header == "InvoiceNo,StockCode"
